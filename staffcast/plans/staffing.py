@@ -198,3 +198,132 @@ def classification_metrics_query(spark: SparkSession, data_dir: str) -> DataFram
     return metrics.classification_metrics(
         seasonal_knn_forecast(spark, data_dir), ["model", "target"], actual="actual", predicted="prediction_trunc"
     )
+
+
+def extra_trees_forecast(split: DataFrame, n_trees: int = 300, seed: int = 0) -> DataFrame:
+    """Extremely randomized trees for both targets, grown on all training rows."""
+    from staffcast.operators import forest
+
+    test = split.where("is_test")
+    wide = forest.extra_trees(split.where(~F.col("is_test")), test.select(*ROW_KEY, *FEATURES), FEATURES,
+                              list(TARGETS.values()), n_trees=n_trees, seed=seed)
+    return to_long(test, wide.select(*ROW_KEY, *[f"prediction_{c}" for c in TARGETS.values()]), "extra_trees")
+
+
+def random_forest_forecast(split: DataFrame, n_trees: int = 400, max_depth: int = 18, seed: int = 0) -> DataFrame:
+    """Bootstrapped regression forest per target, all features at each split.
+
+    MLlib grows the trees (distributed histogram aggregation); each target is
+    fitted on its own, on binned thresholds, so predictions differ from a
+    forest that shares splits between targets.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import RandomForestRegressor
+
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="_features")
+    train = assembler.transform(split.where(~F.col("is_test")))
+    test = assembler.transform(split.where("is_test"))
+    wide = test.select(*ROW_KEY, "_features")
+    for col in TARGETS.values():
+        rf = RandomForestRegressor(
+            labelCol=col, featuresCol="_features", predictionCol=f"prediction_{col}", numTrees=n_trees,
+            maxDepth=max_depth, featureSubsetStrategy="all", minInstancesPerNode=1, bootstrap=True,
+            subsamplingRate=1.0, maxBins=32, seed=seed,
+        )
+        model = rf.fit(train.withColumn(col, F.col(col).cast("double")))
+        wide = model.transform(wide)
+    return to_long(test, wide.select(*ROW_KEY, *[f"prediction_{c}" for c in TARGETS.values()]), "random_forest")
+
+
+def extra_trees_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season forecast from 300 extremely randomized trees."""
+    return extra_trees_forecast(prepared_split(spark, data_dir))
+
+
+def multi_target_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season forecast from a 400-tree, depth-18 forest using all features per split."""
+    return random_forest_forecast(prepared_split(spark, data_dir))
+
+
+def joint_staffing_forecast(spark: SparkSession, data_dir: str, year: int = SEASON_YEAR, from_month: int = SEASON_FROM_MONTH,
+                            n_stores: int = 5, seed: int = 42) -> DataFrame:
+    """Hold out the season of sampled stores and forecast FT and PT with four
+    models: extra trees, k-NN, least squares and a random forest."""
+    clean = clean_extracts(spark, data_dir)
+    rows = model_rows(clean)
+    stores = splits.sample_stores(rows, n=n_stores, seed=seed)
+    flag = splits.season_flag(year, from_month)
+    from staffcast.session import cut_lineage
+
+    marked = rows.join(stores.withColumn("_sampled", F.lit(True)), "store_id", "left")
+    split = cut_lineage(marked.withColumn("is_test", flag & F.coalesce(F.col("_sampled"), F.lit(False))).drop("_sampled"))
+    return (
+        extra_trees_forecast(split)
+        .unionByName(knn_forecast(split))
+        .unionByName(linear_forecast(split))
+        .unionByName(random_forest_forecast(split))
+    )
+
+
+def standardized_split(split: DataFrame) -> DataFrame:
+    """Model rows with ``scaled``: features centred and scaled by the training
+    rows' mean and sample standard deviation (0 where it is 0)."""
+    from staffcast.operators import features as feat
+
+    return feat.standardize(split.where(~F.col("is_test")), split, FEATURES, out="scaled")
+
+
+def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every model row's features scaled by training-row statistics."""
+    return standardized_split(prepared_split(spark, data_dir)).select(*ROW_KEY, "is_test", "scaled")
+
+
+def scaled_knn_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season forecast from the 7 nearest store-weeks after scaling every feature."""
+    scaled = standardized_split(prepared_split(spark, data_dir))
+    names = [f"_s{i}" for i in range(len(FEATURES))]
+    cols = scaled.select("*", *[F.col("scaled")[i].alias(n) for i, n in enumerate(names)])
+    return knn_forecast(cols, features=names, model="knn_scaled")
+
+
+RIDGE_PENALTIES = (0.1, 1.0, 10.0)
+
+
+def ridge_regression_cv(spark: SparkSession, data_dir: str, penalties=RIDGE_PENALTIES, folds: int = 5, seed: int = 42) -> DataFrame:
+    """Ridge regression per target with the penalty chosen by k-fold
+    cross-validation over the training rows.
+
+    One aggregation yields the sufficient statistics of every fold and of the
+    test rows; every fold's fit and held-out error, and the final test error,
+    follow from those few numbers on the driver.
+    """
+    import math
+
+    from staffcast.operators.splits import unit_hash
+
+    split = prepared_split(spark, data_dir)
+    cols = [*FEATURES, *TARGETS.values()]
+    means = split.where(~F.col("is_test")).agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in cols]).first()
+    shift = {c: float(means[c]) for c in cols}
+    fold = F.floor(unit_hash(seed, *[F.col(k) for k in ROW_KEY]) * folds).cast("int")
+    group = F.when(F.col("is_test"), F.lit(-1)).otherwise(fold)
+    m = linear.moments_by(split, group, FEATURES, list(TARGETS.values()), shift)
+    fold_ids = sorted(k for k in m if k >= 0)
+    train_all = linear.combine_moments([m[k] for k in fold_ids])
+    rows = []
+    for alpha in penalties:
+        sse = np.zeros(len(TARGETS))
+        n = 0.0
+        for k in fold_ids:
+            fit = linear.combine_moments([m[j] for j in fold_ids if j != k])
+            beta, b0 = linear.solve_ridge(fit, alpha)
+            sse += linear.sse_from_moments(m[k], beta, b0)
+            n += m[k]["n"]
+        beta, b0 = linear.solve_ridge(train_all, alpha)
+        test_sse = linear.sse_from_moments(m[-1], beta, b0) if -1 in m else np.full(len(TARGETS), np.nan)
+        test_n = m[-1]["n"] if -1 in m else float("nan")
+        for t_idx, name in enumerate(TARGETS):
+            rows.append((name, float(alpha), math.sqrt(sse[t_idx] / n), math.sqrt(test_sse[t_idx] / test_n)))
+    out = spark.createDataFrame(rows, "target string, alpha double, cv_rmse double, test_rmse double")
+    chosen = metrics.rank_models(out, ["target"], metric="cv_rmse", tie_break=["alpha"])
+    return chosen.select("target", "alpha", "cv_rmse", F.col("is_best").alias("chosen"), "test_rmse")

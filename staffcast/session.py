@@ -35,10 +35,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` to reliable checkpoint storage and return it.
+    """Write ``df`` as Parquet under the checkpoint folder and read it back.
 
     Used between the rounds of iterative jobs so plans stay short and a lost
-    executor re-reads the checkpoint instead of replaying every round.
+    executor re-reads the written table instead of replaying every round.
+    A written table, unlike ``Dataset.checkpoint``, does not carry the origin
+    plan along, so plans do not grow from round to round.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, "stage")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
