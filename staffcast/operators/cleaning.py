@@ -78,3 +78,14 @@ def write_checked(checked: DataFrame, path: str) -> None:
         .partitionBy("outcome")
         .parquet(path)
     )
+
+
+def union_extracts(*frames: DataFrame) -> DataFrame:
+    """Stack extracts by column name (UNION ALL); a column missing from a
+    frame is null for its rows and every row is kept, repeats included."""
+    if not frames:
+        raise ValueError("union_extracts needs at least one frame")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

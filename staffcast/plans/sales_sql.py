@@ -82,3 +82,14 @@ WITH p AS (SELECT *, """ + _DATE.format(k="day_key") + """ AS dd FROM daily_sale
 SELECT store_id, register_no, day_key, dd AS day_date, year, month, week, sales, loaded_at FROM p
 WHERE dd IS NOT NULL AND year = year(dd) AND month = month(dd) AND week = weekofyear(dd)
 """
+
+# Current version of each register-day with its count of distinct arrivals.
+STREAM_SALES_UPSERT_SQL = """
+SELECT store_id, register_no, day_key,
+       arg_max(year, (loaded_at, sales, year, month, week)) AS year,
+       arg_max(month, (loaded_at, sales, year, month, week)) AS month,
+       arg_max(week, (loaded_at, sales, year, month, week)) AS week,
+       arg_max(sales, (loaded_at, sales, year, month, week)) AS sales,
+       max(loaded_at) AS loaded_at, CAST(count(DISTINCT loaded_at) AS INTEGER) AS versions
+FROM daily_sales GROUP BY store_id, register_no, day_key
+"""

@@ -21,7 +21,7 @@ from xml.etree import ElementTree as ET
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, ShortType, StringType, StructField, StructType
 
 _NS = {
     "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
@@ -138,8 +138,16 @@ def read_workbooks(spark: SparkSession, path: str, schema: StructType, glob: str
         _decode(names), text_schema
     )
     typed = {f.name: f.dataType for f in schema.fields}
-    return decoded.select(
-        "source_file",
-        "sheet_row",
-        *[F.col(n).try_cast(typed[n]).alias(n) if not isinstance(typed[n], StringType) else F.col(n) for n in names],
-    )
+    return decoded.select("source_file", "sheet_row", *[_typed(n, typed[n]) for n in names])
+
+
+def _typed(name: str, dtype) -> "F.Column":
+    """Cast cell text to ``dtype``.  Spreadsheets keep numbers as doubles, so
+    integer columns accept integral numeric text such as ``4.0``."""
+    text = F.col(name)
+    if isinstance(dtype, StringType):
+        return text
+    if isinstance(dtype, (IntegerType, LongType, ShortType)):
+        d = text.try_cast("double")
+        return F.when(d == F.floor(d), d.try_cast(dtype)).alias(name)
+    return text.try_cast(dtype).alias(name)
