@@ -52,6 +52,9 @@ def _grid_plan(train: DataFrame, features: list[str], rows_per_cell: int, max_di
 
 def _with_cells(df: DataFrame, grid: list[tuple[str, list[float]]], prefix: str) -> DataFrame:
     for j, (d, bounds) in enumerate(grid):
+        if not bounds:
+            df = df.withColumn(f"_cell{j}", F.lit(0))
+            continue
         b = Bucketizer(splits=[-_INF, *bounds, _INF], inputCol=f"{prefix}{d}", outputCol=f"_cell{j}")
         df = b.transform(df).withColumn(f"_cell{j}", F.col(f"_cell{j}").cast("int"))
     return df
