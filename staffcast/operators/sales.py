@@ -83,9 +83,13 @@ def latest_register_rows(df: DataFrame) -> DataFrame:
 
 
 def daily_totals(current: DataFrame) -> DataFrame:
-    """Per (store, day) totals over the current register rows."""
+    """Per (store, day) totals over the current register rows.
+
+    Takings are summed as exact decimals (to a millionth) and converted back,
+    so a total does not depend on the order rows arrive or are partitioned in.
+    """
     return current.groupBy("store_id", "day_key").agg(
-        F.sum("sales").alias("sales_total"),
+        F.sum(F.col("sales").cast("decimal(38,6)")).cast("double").alias("sales_total"),
         F.count(F.lit(1)).alias("registers"),
         F.count_if(F.col("sales").isNull()).alias("null_sales"),
         F.max("loaded_at").alias("last_loaded_at"),
