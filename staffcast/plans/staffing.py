@@ -10,6 +10,7 @@ prediction, prediction_trunc)``; reports and metrics read that table.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -221,17 +222,27 @@ def random_forest_forecast(split: DataFrame, n_trees: int = 400, max_depth: int
     from pyspark.ml.regression import RandomForestRegressor
 
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="_features")
-    train = assembler.transform(split.where(~F.col("is_test")))
+    train = assembler.transform(split.where(~F.col("is_test"))).persist()
     test = assembler.transform(split.where("is_test"))
-    wide = test.select(*ROW_KEY, "_features")
-    for col in TARGETS.values():
+
+    def fit(col: str):
+        # Deep trees: cached node ids spare re-walking every tree from the
+        # root at each level, and a larger node-group budget means fewer
+        # passes over the rows.
         rf = RandomForestRegressor(
             labelCol=col, featuresCol="_features", predictionCol=f"prediction_{col}", numTrees=n_trees,
             maxDepth=max_depth, featureSubsetStrategy="all", minInstancesPerNode=1, bootstrap=True,
-            subsamplingRate=1.0, maxBins=32, seed=seed,
+            subsamplingRate=1.0, maxBins=32, seed=seed, cacheNodeIds=True, maxMemoryInMB=1024,
+            checkpointInterval=10,
         )
-        model = rf.fit(train.withColumn(col, F.col(col).cast("double")))
+        return rf.fit(train.withColumn(col, F.col(col).cast("double")))
+
+    with ThreadPoolExecutor(max_workers=len(TARGETS)) as pool:
+        models = list(pool.map(fit, TARGETS.values()))
+    wide = test.select(*ROW_KEY, "_features")
+    for model in models:
         wide = model.transform(wide)
+    train.unpersist()
     return to_long(test, wide.select(*ROW_KEY, *[f"prediction_{c}" for c in TARGETS.values()]), "random_forest")
 
 
