@@ -6,10 +6,11 @@ at training quantiles so cells hold about the same number of rows.  Each test
 row first meets the training rows of its own and the adjacent cells through an
 equi-join on cell coordinates; a test row is settled once its k-th nearest
 candidate is strictly closer than the nearest border of the searched block,
-because every unseen row lies beyond that border.  Unsettled rows search the
-next ring of cells, and so on until all are settled.  The answer is exactly
-the brute-force one, ties included; the pairs built grow with the rows, not
-with their product.
+because every unseen row lies beyond that border.  For an unsettled row the
+current k-th distance D bounds the true one, so a second pass over exactly
+the cells meeting the box of half-width D around it settles every row.  The
+answer is exactly the brute-force one, ties included; the pairs built grow
+with the rows, not with their product.
 
 Training rows whose feature vectors are identical can contribute at most
 their first k rows in tie order, so each such group is cut to k rows first; a
@@ -31,15 +32,34 @@ from staffcast.session import cut_lineage
 _INF = float("inf")
 
 
-def _grid_plan(train: DataFrame, features: list[str], rows_per_cell: int, max_dims: int) -> list[tuple[str, list[float]]]:
+def _grid_plan(train: DataFrame, features: list[str], rows_per_cell: int, max_dims: int,
+               max_corr: float = 0.8) -> list[tuple[str, list[float]]]:
+    """Grid axes and their cell borders.
+
+    Axes are taken greedily by spread, skipping a feature strongly correlated
+    with an axis already taken: correlated axes leave rows on the grid's
+    diagonal, so occupied cells would hold far more rows than planned.
+    Borders are training quantiles, so cells along an axis hold about the
+    same number of rows.
+    """
+    pairs = [(i, j) for i in range(len(features)) for j in range(i + 1, len(features))]
     stats = train.agg(
-        F.count(F.lit(1)).alias("n"), *[F.stddev_pop(f).alias(f"s_{i}") for i, f in enumerate(features)]
+        F.count(F.lit(1)).alias("n"),
+        *[F.stddev_pop(f).alias(f"s_{i}") for i, f in enumerate(features)],
+        *[F.corr(features[i], features[j]).alias(f"c_{i}_{j}") for i, j in pairs],
     ).first()
     n = stats["n"]
     spreads = sorted(
         ((stats[f"s_{i}"] or 0.0, i) for i in range(len(features))), key=lambda t: (-t[0], t[1])
     )
-    dims = [features[i] for s, i in spreads if s > 0][:max_dims]
+    chosen: list[int] = []
+    for s, i in spreads:
+        if s <= 0 or len(chosen) == max_dims:
+            continue
+        corr = [abs(stats[f"c_{min(i, j)}_{max(i, j)}"] or 0.0) for j in chosen]
+        if all(c < max_corr for c in corr):
+            chosen.append(i)
+    dims = [features[i] for i in chosen]
     if not dims or n == 0:
         return []
     per_dim = max(1, min(512, int(round((n / rows_per_cell) ** (1.0 / len(dims))))))
@@ -72,6 +92,11 @@ def _margin(q: Column, cell: Column, bounds: list[float], r: int) -> Column:
     return F.least(lo, hi)
 
 
+def _count_at_most(bounds: Column, value: Column) -> Column:
+    """Index of the grid cell holding ``value``: the borders at most ``value``."""
+    return F.size(F.filter(bounds, lambda b: b <= value))
+
+
 def knn_regression(
     train: DataFrame,
     test: DataFrame,
@@ -107,58 +132,72 @@ def knn_regression(
     q = test.select(*key, *[F.col(f).cast("double").alias(f"q_{f}") for f in features])
     pending = cut_lineage(_with_cells(q, grid, "q_"))
     cell_cols = [f"_cell{j}" for j in range(dims)]
-    max_ring = max([len(b) for _, b in grid], default=0)
 
     order = [F.col("_d2").asc()] + [F.col(f"t_{c}").asc_nulls_first() for c in tie_order]
     win = Window.partitionBy(*key).orderBy(*order)
-    best = None
-    settled: list[DataFrame] = []
-    r_lo, r_hi = 0, 1
-    while True:
-        offsets = [
-            o for o in itertools.product(range(-r_hi, r_hi + 1), repeat=dims)
-            if r_lo <= max((abs(v) for v in o), default=0) <= r_hi
-        ]
-        probe = pending.select(
-            *key, *[f"q_{f}" for f in features], *cell_cols,
-            F.explode(F.array(*[F.array(*[F.lit(v) for v in o]) for o in offsets])).alias("_o"),
-        )
-        probe = probe.select(
-            *key, *[f"q_{f}" for f in features], *cell_cols,
-            *[(F.col(c) + F.col("_o")[j]).alias(f"_p{j}") for j, c in enumerate(cell_cols)],
-        )
-        joined = probe.join(
-            tr.select(*[F.col(c).alias(f"_p{j}") for j, c in enumerate(cell_cols)], *[f"x_{f}" for f in features], *[f"t_{c}" for c in carry]),
-            [f"_p{j}" for j in range(dims)],
-        )
-        d2 = None
-        for f in features:
-            term = (F.col(f"x_{f}") - F.col(f"q_{f}")) * (F.col(f"x_{f}") - F.col(f"q_{f}"))
-            d2 = term if d2 is None else d2 + term
-        cand = joined.select(*key, *[f"t_{c}" for c in carry], d2.alias("_d2"))
-        if best is not None:
-            cand = cand.unionByName(best.join(pending.select(*key), key, "left_semi"))
-        top = cand.withColumn("_rk", F.row_number().over(win)).where(F.col("_rk") <= k).drop("_rk")
-        top = cut_lineage(top)
-
-        radius = F.lit(_INF)
-        for j, (d, bounds) in enumerate(grid):
-            radius = F.least(radius, _margin(F.col(f"q_{d}"), F.col(f"_cell{j}"), bounds, r_hi))
-        status = top.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"), F.max("_d2").alias("_kth"))
-        status = pending.join(status, key, "left").withColumn(
-            "_done",
-            (F.coalesce(F.col("_n"), F.lit(0)) >= k) & (F.col("_kth") < radius * radius),
+    train_side = tr.select(
+        *[F.col(c).alias(f"_p{j}") for j, c in enumerate(cell_cols)], *[f"x_{f}" for f in features], *[f"t_{c}" for c in carry]
+    )
+    d2 = None
+    for f in features:
+        term = (F.col(f"x_{f}") - F.col(f"q_{f}")) * (F.col(f"x_{f}") - F.col(f"q_{f}"))
+        d2 = term if d2 is None else d2 + term
+
+    def candidates(probe: DataFrame) -> DataFrame:
+        joined = probe.join(train_side, [f"_p{j}" for j in range(dims)])
+        return joined.select(*key, *[f"t_{c}" for c in carry], d2.alias("_d2"))
+
+    def top_k(cand: DataFrame) -> DataFrame:
+        return cut_lineage(cand.withColumn("_rk", F.row_number().over(win)).where(F.col("_rk") <= k).drop("_rk"))
+
+    # Round 1: the own cell and its neighbours.
+    block = [o for o in itertools.product(range(-1, 2), repeat=dims)]
+    probe = pending.select(
+        *key, *[f"q_{f}" for f in features], *cell_cols,
+        F.explode(F.array(*[F.array(*[F.lit(v) for v in o]) for o in block])).alias("_o"),
+    ).select(
+        *key, *[f"q_{f}" for f in features],
+        *[(F.col(c) + F.col("_o")[j]).alias(f"_p{j}") for j, c in enumerate(cell_cols)],
+    )
+    first = top_k(candidates(probe))
+    radius = F.lit(_INF)
+    for j, (d, bounds) in enumerate(grid):
+        radius = F.least(radius, _margin(F.col(f"q_{d}"), F.col(f"_cell{j}"), bounds, 1))
+    status = first.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"), F.max("_d2").alias("_kth"))
+    status = cut_lineage(
+        pending.join(status, key, "left").withColumn(
+            "_done", (F.coalesce(F.col("_n"), F.lit(0)) >= k) & (F.col("_kth") < radius * radius)
         )
-        status = cut_lineage(status)
-        done_keys = status.where("_done").select(*key)
-        settled.append(top.join(done_keys, key, "left_semi"))
-        pending = cut_lineage(status.where(~F.col("_done")).select(*key, *[f"q_{f}" for f in features], *cell_cols))
-        if pending.isEmpty():
-            break
-        best = top.join(pending.select(*key), key, "left_semi")
-        if r_hi >= max_ring:
+    )
+    settled = [first.join(status.where("_done").select(*key), key, "left_semi")]
+    rest = status.where(~F.col("_done"))
+    if not rest.isEmpty():
+        # Round 2: the current k-th distance D bounds the true one, so every
+        # row that can still enter the answer lies in the box q +- D along
+        # each axis.  Search exactly the cells meeting that box and not yet
+        # searched; with fewer than k candidates so far, search every cell.
+        # A hair of slack keeps rows at exactly distance D inside despite rounding.
+        reach = F.when(F.col("_n") >= k, F.sqrt(F.col("_kth")) * F.lit(1 + 1e-9) + F.lit(1e-12)).otherwise(F.lit(_INF))
+        cells = []
+        for d, bounds in grid:
+            arr = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else F.array().cast("array<double>")
+            q = F.col(f"q_{d}")
+            cells.append(F.sequence(_count_at_most(arr, q - reach), _count_at_most(arr, q + reach)))
+        probe = rest.select(*key, *[f"q_{f}" for f in features], *cell_cols, *[c.alias(f"_r{j}") for j, c in enumerate(cells)])
+        for j in range(dims):
+            probe = probe.withColumn(f"_p{j}", F.explode(f"_r{j}"))
+        seen = None
+        for j, c in enumerate(cell_cols):
+            near = F.abs(F.col(f"_p{j}") - F.col(c)) <= 1
+            seen = near if seen is None else seen & near
+        probe = probe.where(~seen).select(*key, *[f"q_{f}" for f in features], *[f"_p{j}" for j in range(dims)])
+        carried = first.join(rest.select(*key), key, "left_semi")
+        second = top_k(candidates(probe).unionByName(carried))
+        short = second.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") < k)
+        missing = rest.select(*key).join(second.select(*key).distinct(), key, "left_anti")
+        if not short.isEmpty() or not missing.isEmpty():
             raise ValueError(f"k-nearest neighbours needs at least k={k} training rows")
-        r_lo, r_hi = r_hi + 1, r_hi + 1
+        settled.append(second)
 
     neighbours = settled[0]
     for part in settled[1:]:
