@@ -120,7 +120,7 @@ def pt_rank_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     frequency rank (indexed over all rows, test rows included)."""
     rows = split_rows(spark, data_dir)
     ranks = feat.index_labels(clean_staffing_weeks(spark, data_dir), LABEL).select(F.col("label").alias(LABEL), F.col("label_index").alias("actual_index"))
-    ranked = rows.join(F.broadcast(ranks), LABEL)
+    ranked = rows.join(ranks, LABEL)
     train, test = ranked.where(~F.col("is_test")), ranked.where("is_test")
     scored = mllib_models.fit_predict_regression("DT", train, test, "actual_index", PT_FEATURES, seed=SEED)
     return scored.select("store_id", "week_key", "actual_index", F.col("prediction").cast("double"))
