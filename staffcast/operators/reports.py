@@ -32,23 +32,15 @@ def attach_actuals(predictions: DataFrame, actuals: DataFrame, keys: list[str],
 def compare_models_wide(predictions: DataFrame, keys: list[str], models: list[str]) -> DataFrame:
     """Per target, the actual beside one truncated prediction column per model.
 
-    Pivot values are given, so Spark plans a single aggregation without first
-    scanning for the distinct models.
+    One grouped aggregation with a conditional column per model (a pivot with
+    known values), so rows are shuffled once.
     """
     p = predictions.withColumn("_t", truncate_toward_zero("prediction"))
-    return (
-        p.groupBy(*keys, "target")
-        .pivot("model", models)
-        .agg(F.first("_t", ignorenulls=True))
-        .join(
-            p.groupBy(*keys, "target").agg(
-                F.first("store_id").alias("store_id"),
-                F.first("week_date").alias("week_date"),
-                F.first("actual").alias("actual"),
-            ),
-            [*keys, "target"],
-        )
-        .select(*keys, "target", "store_id", "week_date", "actual", *models)
+    return p.groupBy(*keys, "target").agg(
+        F.first("store_id").alias("store_id"),
+        F.first("week_date").alias("week_date"),
+        F.first("actual").alias("actual"),
+        *[F.max(F.when(F.col("model") == m, F.col("_t"))).alias(m) for m in models],
     )
 
 
