@@ -93,3 +93,12 @@ SELECT store_id, register_no, day_key,
        max(loaded_at) AS loaded_at, CAST(count(DISTINCT loaded_at) AS INTEGER) AS versions
 FROM daily_sales GROUP BY store_id, register_no, day_key
 """
+
+# Each PT count of the clean weekly feed with its frequency and frequency rank.
+INDEX_LABELS_SQL = """
+WITH clean AS (""" + INGEST_STAFFING_WEEKS_SQL + """),
+c AS (SELECT pt_count AS label, count(*) AS frequency FROM clean WHERE pt_count IS NOT NULL GROUP BY pt_count)
+SELECT label, frequency,
+       CAST(row_number() OVER (ORDER BY frequency DESC, CAST(label AS VARCHAR)) - 1 AS DOUBLE) AS label_index
+FROM c
+"""

@@ -162,3 +162,19 @@ SELECT row_number() OVER (ORDER BY week_date, store_id, source_file, sheet_row)
        source_file, sheet_row, week_date, store_id, actual, prediction_trunc
 FROM knn WHERE target = 'pt'
 """
+
+# Truncated k-NN forecasts scored as class labels.
+CLASSIFICATION_METRICS_SQL = "WITH knn AS (" + SEASONAL_KNN_FORECAST_SQL + """),
+p AS (SELECT model, target, actual AS a, prediction_trunc AS p FROM knn),
+t AS (SELECT model, target, a AS c, count(*) AS support, count(*) FILTER (WHERE a = p) AS hits FROM p GROUP BY model, target, a),
+q AS (SELECT model, target, p AS c, count(*) AS npred FROM p GROUP BY model, target, p),
+l AS (
+  SELECT t.model, t.target, support, hits,
+         CASE WHEN coalesce(npred, 0) > 0 THEN hits / npred ELSE 0 END AS prec, hits / support AS rec
+  FROM t LEFT JOIN q ON t.model = q.model AND t.target = q.target AND t.c = q.c)
+SELECT model, target, sum(support) AS n, sum(hits) / sum(support) AS accuracy,
+       sum(prec * support) / sum(support) AS weighted_precision,
+       sum(rec * support) / sum(support) AS weighted_recall,
+       sum(CASE WHEN prec + rec > 0 THEN 2 * prec * rec / (prec + rec) ELSE 0 END * support) / sum(support) AS weighted_f1
+FROM l GROUP BY model, target
+"""
