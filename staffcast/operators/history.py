@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staffcast.operators.joins import bounded_broadcast
+
 MIN_HISTORY_ROWS = 22
 
 
@@ -22,10 +24,11 @@ def filter_min_history(df: DataFrame, key: str = "store_id", min_rows: int = MIN
     """Keep every row of stores with at least ``min_rows`` rows.
 
     Counts are a partial aggregate (one row per store leaves each map task)
-    and the filter is a left-semi join, so a store holding a large share of
-    the rows never lands whole in one task on the aggregation side.
+    and the filter is a left-semi join against the kept stores, broadcast when
+    their count proves them small, so a store holding a large share of the
+    rows never lands whole in one task.
     """
-    kept = store_row_counts(df, key, min_rows).where("kept").select(key)
+    kept = bounded_broadcast(store_row_counts(df, key, min_rows).where("kept").select(key))
     return df.join(kept, key, "left_semi")
 
 

@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 from staffcast.session import cut_lineage
 
 _INF = float("inf")
+# Upper bound on grid cells along one axis.
+MAX_CELLS_PER_AXIS = 4096
 
 
 def _grid_plan(train: DataFrame, features: list[str], rows_per_cell: int, max_dims: int,
@@ -62,11 +64,14 @@ def _grid_plan(train: DataFrame, features: list[str], rows_per_cell: int, max_di
     dims = [features[i] for i in chosen]
     if not dims or n == 0:
         return []
-    per_dim = max(1, min(512, int(round((n / rows_per_cell) ** (1.0 / len(dims))))))
+    # Cells per axis grow with the rows so a cell keeps about rows_per_cell
+    # rows; the cap keeps the border arrays small enough for generated code.
+    per_dim = max(1, min(MAX_CELLS_PER_AXIS, int(round((n / rows_per_cell) ** (1.0 / len(dims))))))
     if per_dim == 1:
         return []
     probs = [i / per_dim for i in range(1, per_dim)]
-    row = train.agg(*[F.percentile_approx(d, probs, 10000).alias(d) for d in dims]).first()
+    accuracy = max(10000, 8 * per_dim)
+    row = train.agg(*[F.percentile_approx(d, probs, accuracy).alias(d) for d in dims]).first()
     return [(d, sorted(set(float(v) for v in row[d]))) for d in dims]
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffcast.functions import parse_date_key
+from staffcast.operators.joins import bounded_broadcast
 
 REGISTER_KEY = ["store_id", "register_no", "day_key"]
 
@@ -30,11 +31,11 @@ def drop_zero_sales(df: DataFrame, col: str = "sales") -> DataFrame:
 def impute_zero_sales(df: DataFrame, col: str = "sales", key: str = "store_id") -> DataFrame:
     """Replace zero takings with the store's mean non-null, non-zero takings.
 
-    The mean is a per-store partial aggregate joined back on the store key;
-    adaptive execution splits a dominant store's rows across tasks when it
-    skews the join.  Stores without such rows keep their zeros.
+    The mean is a per-store partial aggregate joined back on the store key,
+    broadcast when the store count proves it small, so a dominant store's rows
+    are never gathered in one task.  Stores without such rows keep their zeros.
     """
-    means = (
+    means = bounded_broadcast(
         df.where(F.col(col).isNotNull() & (F.col(col) != 0))
         .groupBy(key)
         .agg(F.avg(col).alias("_mean_sales"))

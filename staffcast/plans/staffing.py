@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffcast.operators import cleaning, history, knn, linear, metrics, reports, splits
+from staffcast.operators.joins import bounded_broadcast
 from staffcast.sources.tables import read_table
 
 FEATURES = ["store_id", "demand_hrs", "sched_hrs", "fixed_hrs", "year", "month", "week"]
@@ -50,7 +51,7 @@ def seasonal_split(rows: DataFrame, stores: DataFrame | None = None) -> DataFram
     flag = splits.season_flag(SEASON_YEAR, SEASON_FROM_MONTH)
     if stores is None:
         return rows.withColumn("is_test", flag)
-    marked = rows.join(stores.select("store_id").withColumn("_sampled", F.lit(True)), "store_id", "left")
+    marked = rows.join(bounded_broadcast(stores.select("store_id").withColumn("_sampled", F.lit(True))), "store_id", "left")
     return marked.withColumn("is_test", flag & F.coalesce(F.col("_sampled"), F.lit(False))).drop("_sampled")
 
 
@@ -266,7 +267,8 @@ def joint_staffing_forecast(spark: SparkSession, data_dir: str, year: int = SEAS
     flag = splits.season_flag(year, from_month)
     from staffcast.session import cut_lineage
 
-    marked = rows.join(stores.withColumn("_sampled", F.lit(True)), "store_id", "left")
+    # At most n_stores rows, so the sample is broadcast.
+    marked = rows.join(F.broadcast(stores.withColumn("_sampled", F.lit(True))), "store_id", "left")
     split = cut_lineage(marked.withColumn("is_test", flag & F.coalesce(F.col("_sampled"), F.lit(False))).drop("_sampled"))
     return (
         extra_trees_forecast(split)

@@ -2,7 +2,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from staffcast.operators import features, history, metrics, sales, splits
+from staffcast.operators import features, history, joins, metrics, sales, splits
 
 
 def test_drop_zero_sales_keeps_nulls_negatives_and_dedupes(spark):
@@ -28,6 +28,25 @@ def test_filter_min_history_counts_rows(spark):
     assert kept == {2, 3}
 
 
+def test_bounded_broadcast_broadcasts_only_below_the_bound(spark):
+    rows = spark.createDataFrame([(i % 7, i) for i in range(200)], "store_id int, v int")
+    stores = rows.groupBy("store_id").agg(F.max("v").alias("top"))
+
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = rows.join(joins.bounded_broadcast(stores, max_rows=7), "store_id")
+        large = rows.join(joins.bounded_broadcast(stores, max_rows=6), "store_id")
+        assert "BroadcastHashJoin" in plan(small)
+        assert "BroadcastHashJoin" not in plan(large)
+        assert sorted(small.collect()) == sorted(large.collect())
+        assert small.count() == 200
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_index_labels_string_tie_order(spark):
     df = spark.createDataFrame([(7,), (7,), (9,), (10,), (2,)], "pt int")
     got = {r["label"]: r["label_index"] for r in features.index_labels(df, "pt").collect()}
