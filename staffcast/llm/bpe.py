@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from staffcast.llm.words import mix, random_words
 
@@ -402,7 +402,7 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
                 tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids).view(np.int32)))
                 yield pa.RecordBatch.from_arrays([*part.columns, tokens], names=[*part.schema.names, "token_ids"])
 
-    schema = StructType(list(kept.schema.fields)).add("token_ids", "array<int>")
+    schema = StructType(list(kept.schema.fields)).add("token_ids", ArrayType(IntegerType()))
     return kept.mapInArrow(encode, schema)
 
 
