@@ -31,7 +31,7 @@ FOLLOWING = LENGTH - SPACING + 1
 # Bytes around an anchor that any string of LENGTH bytes with this anchor can cover.
 AROUND = SPACING - 1 + LENGTH
 # Places ranked together at full length.
-PLACES_AT_ONCE = 20_000
+PLACES_AT_ONCE = 4_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
