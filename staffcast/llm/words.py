@@ -15,7 +15,7 @@ import pyarrow as pa
 
 # Rows are taken together up to about this many bytes of text, which bounds
 # the memory of the temporary arrays; one longer text is taken alone.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 # Byte classes: True where a byte belongs to a word.
 NOT_SPACE = np.ones(256, dtype=bool)
