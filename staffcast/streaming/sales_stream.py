@@ -22,6 +22,8 @@ The current tables are views over the logs: the latest batch per key.
 from __future__ import annotations
 
 import os
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,18 +70,23 @@ def _sink(out_dir: str):
         spark = updates.sparkSession
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         updates = updates.withColumn("day_month", _month()).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        if updates.isEmpty():
+            return
         updates.write.mode("overwrite").partitionBy("day_month", "batch_id").parquet(reg_path)
+        # The written partitions stand in for the batch, whose state need not be computed again.
+        log = spark.read.parquet(reg_path)
+        updates = log.where(F.col("batch_id") == batch_id)
         months = [r["day_month"] for r in updates.select("day_month").distinct().collect()]
-        if not months:
-            return
-        log = spark.read.parquet(reg_path).where(
-            F.col("day_month").isin(*months) & (F.col("batch_id") <= batch_id)
-        )
+        in_months = F.coalesce(F.col("day_month").isin(*[m for m in months if m is not None]), F.lit(False))
+        if None in months:  # rows without a day have a month of their own
+            in_months = in_months | F.col("day_month").isNull()
+        log = log.where(in_months & (F.col("batch_id") <= batch_id))
         latest = log.groupBy(*REGISTER_KEY).agg(
             F.max_by(F.struct("sales", "loaded_at"), "batch_id").alias("_r")
         ).select(*REGISTER_KEY, "_r.*")
-        touched = updates.select(*TOTALS_KEY).distinct()
-        totals = daily_totals(latest.join(touched, TOTALS_KEY, "left_semi"))
+        touched = updates.select(*[F.col(c).alias(f"_touched_{c}") for c in TOTALS_KEY]).distinct()
+        same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_touched_{c}")) for c in TOTALS_KEY])
+        totals = daily_totals(latest.join(touched, same, "left_semi"))
         (
             totals.withColumn("day_month", _month()).withColumn("batch_id", F.lit(batch_id).cast("long"))
             .write.mode("overwrite").partitionBy("day_month", "batch_id").parquet(tot_path)

@@ -13,6 +13,9 @@ def _same(a, b):
 
 def test_stream_matches_batch_across_restarts_and_orders(spark, sf001):
     feed = spark.read.parquet(os.path.join(sf001, "daily_sales.parquet"))
+    # Rows without a store or day have totals, too.
+    feed = feed.withColumn("day_key", F.when(F.col("day_key") % 50 != 7, F.col("day_key")))
+    feed = feed.withColumn("store_id", F.when(F.col("register_no") != 3, F.col("store_id")))
     root = tempfile.mkdtemp(prefix="staffcast-stream-test-")
     src, out, state = (os.path.join(root, p) for p in ("src", "out", "state"))
     # Arrival in two waves, newest rows first, to exercise order independence.
