@@ -32,6 +32,8 @@ FOLLOWING = LENGTH - SPACING + 1
 AROUND = SPACING - 1 + LENGTH
 # Places ranked together at full length.
 PLACES_AT_ONCE = 20_000
+# Rows of whole texts turned into Python objects together.
+ROWS_AT_ONCE = 100
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -95,9 +97,16 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
+def _few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, as Python objects of many texts take much memory."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(first, ROWS_AT_ONCE)
+
+
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes around each anchor of a list, and where they start."""
-    for batch in batches:
+    for batch in _few_rows(batches):
         for key, text, anchors in zip(*(batch.column(c).to_pylist() for c in ("k", "text", "anchors")), strict=True):
             data, at = text.encode("utf-8"), np.array(sorted(anchors))
             following = _fingerprints(np.frombuffer(data, dtype=np.uint8), at, FOLLOWING)
@@ -148,14 +157,13 @@ def _runs(rows: pa.Table) -> Iterator[pa.RecordBatch]:
     # Neighbouring anchors see the same starts, so a string repeats if it has two different places.
     with np.errstate(over="ignore"):
         places = mix(keys.view(np.uint64) ^ mix(starts.astype(np.uint64)))
-    order = np.lexsort((places, strings))
+    order = np.argsort(strings)
     strings, places = strings[order], places[order]
     group = np.flatnonzero(np.concatenate([[True], strings[1:] != strings[:-1]]))
-    ends = np.append(group[1:], len(order)) - 1
-    several = np.repeat(places[group] != places[ends], np.diff(np.append(group, len(order))))
+    several = np.minimum.reduceat(places, group) != np.maximum.reduceat(places, group)
     found = np.zeros(len(order), dtype=bool)
-    found[order] = several
-    found |= copies > 1
+    found[order] = np.repeat(several, np.diff(np.append(group, len(order))))
+    found &= copies == 1  # texts with copies go whole
     edge = np.diff(found.astype(np.int8), prepend=0, append=0)
     edge[1:-1][(owner[1:] != owner[:-1]) & found[1:] & found[:-1]] = 2
     opens, closes = np.flatnonzero(edge[:-1] > 0), np.flatnonzero((edge[1:] == -1) | (edge[1:] == 2))
@@ -176,7 +184,7 @@ def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _few_rows(batches):
         rows = []
         for text, copies, spans in zip(*(batch.column(c).to_pylist() for c in ("text", "copies", "spans")), strict=True):
             data = (text or "").encode("utf-8")
