@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,16 +81,58 @@ def find_anchors(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return anchors[(anchors + FOLLOWING <= offsets[row + 1]) & (offsets[row + 1] - offsets[row] >= LENGTH)]
 
 
+def _needed(raw: np.ndarray, offsets: np.ndarray, at: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """Which anchors to rank: all but those deep in a periodic run.
+
+    A run that repeats a few bytes over and over has an anchor in each period, all
+    followed by the same string.  Strings within the run repeat each other, and the
+    first two of these anchors are enough to find the run again.
+    """
+    needed = np.ones(len(at), dtype=bool)
+    order = np.lexsort((at, following))
+    here, before = order[1:], order[:-1]
+    row = np.searchsorted(offsets, at, side="right") - 1
+    period = at[here] - at[before]
+    deep = (following[here] == following[before]) & (period <= SPACING) & (row[here] == row[before])
+    deep &= (at[here] - 2 * period >= offsets[row[here]]) & (at[here] + LENGTH <= offsets[row[here] + 1])
+    here, period = here[deep], period[deep]
+    if len(here):
+        size = LENGTH + period
+        first, second = (_fingerprints(raw, at[here] - n * period, size) for n in (2, 1))
+        needed[here[first == second]] = False
+    return needed
+
+
+def _periodic_runs(raw: np.ndarray, at: np.ndarray, following: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Anchor, start and end of runs whose strings of ``LENGTH`` bytes all occur again one period on or back."""
+    order = np.lexsort((at, following))
+    period = np.diff(at[order])
+    for i in np.flatnonzero((following[order[1:]] == following[order[:-1]]) & (period <= SPACING)).tolist():
+        start, end, size = int(at[order[i]]), int(at[order[i + 1]]), LENGTH
+        while end < len(raw):
+            ahead = raw[end : end + size]
+            same = raw[end - period[i] : end - period[i] + len(ahead)] == ahead
+            if not same.all():
+                end += int(np.argmin(same))
+                break
+            end, size = end + len(ahead), 2 * size
+        if end - start >= LENGTH + period[i]:
+            yield int(order[i]), start, end
+
+
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys = batch.column("k").to_numpy()
         for first, raw, offsets in text_blocks(batch.column("text")):
             at = find_anchors(raw, offsets)
             if len(at):
+                following = _fingerprints(raw, at, FOLLOWING)
+                needed = _needed(raw, offsets, at, following)
+                at, following = at[needed], following[needed]
                 row = np.searchsorted(offsets, at, side="right") - 1
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(_fingerprints(raw, at, FOLLOWING).view(np.int64)),
+                        pa.array(following.view(np.int64)),
                         pa.array(keys[first + row]),
                         pa.array(at - offsets[row]),
                     ],
@@ -105,20 +148,24 @@ def _few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes around each anchor of a list, and where they start."""
+    """The bytes around each anchor of a list, and where they start; periodic runs have an end instead of bytes."""
     for batch in _few_rows(batches):
         for key, text, anchors in zip(*(batch.column(c).to_pylist() for c in ("k", "text", "anchors")), strict=True):
             data, at = text.encode("utf-8"), np.array(sorted(anchors))
-            following = _fingerprints(np.frombuffer(data, dtype=np.uint8), at, FOLLOWING)
+            raw = np.frombuffer(data, dtype=np.uint8)
+            following = _fingerprints(raw, at, FOLLOWING)
             starts = np.maximum(at - SPACING + 1, 0)
+            around = [data[s : a + LENGTH] for s, a in zip(starts.tolist(), at.tolist(), strict=True)]
+            runs = list(_periodic_runs(raw, at, following))
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(following.view(np.int64)),
-                    pa.array([key] * len(at), pa.int64()),
-                    pa.array(starts),
-                    pa.array([data[s : a + LENGTH] for s, a in zip(starts.tolist(), at.tolist(), strict=True)], pa.binary()),
+                    pa.array(np.concatenate([following, following[np.array([i for i, *_ in runs], dtype=np.int64)]]).view(np.int64)),
+                    pa.array([key] * (len(at) + len(runs)), pa.int64()),
+                    pa.array(starts.tolist() + [start for _, start, _ in runs], pa.int64()),
+                    pa.array([None] * len(at) + [end for *_, end in runs], pa.int64()),
+                    pa.array(around + [None] * len(runs), pa.binary()),
                 ],
-                names=["following", "k", "start", "bytes"],
+                names=["following", "k", "start", "end", "bytes"],
             )
 
 
@@ -139,6 +186,11 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _runs(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    runs = rows.filter(pc.and_(pc.is_valid(rows.column("end")), pc.equal(rows.column("copies"), 1)))
+    yield from runs.select(["k", "start", "end"]).to_batches()
+    rows = rows.filter(pc.is_null(rows.column("end")))
+    if rows.num_rows == 0:
+        return
     column = rows.column("bytes").combine_chunks()
     column = column.chunk(0) if isinstance(column, pa.ChunkedArray) else column
     column = column.cast(pa.large_binary())
@@ -232,7 +284,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     wanted = anchors.join(shared, "following", "left_semi").groupBy("k").agg(F.collect_set("at").alias("anchors"))
     # One row of each text: copies of it hold nothing new.
     texts = docs.select("k", "text").join(wanted, "k").dropDuplicates(["k"])
-    around = texts.mapInArrow(_surroundings, "following long, k long, start long, bytes binary").join(copies, "k")
+    around = texts.mapInArrow(_surroundings, "following long, k long, start long, end long, bytes binary").join(copies, "k")
     spans = stages.write(
         around.repartition("following")
         .sortWithinPartitions("following")

@@ -88,7 +88,7 @@ def test_components_of_a_long_chain(spark):
     assert found == {**{i: 0 for i in range(1, 41)}, 101: 100}
 
 
-def test_repeats_equal_brute_force(docs, texts):
+def removed_by_brute_force(texts):
     data = [(i, (t or "").encode()) for i, t in texts]
     seen = Counter(b[k : k + 200] for _, b in data for k in range(len(b) - 199))
     expected = Counter()
@@ -100,7 +100,26 @@ def test_repeats_equal_brute_force(docs, texts):
         kept = bytes(x for x, c in zip(b, covered, strict=True) if not c)
         runs = len(re.findall(b"\1+", covered))
         expected[(doc_id, len(b), sum(covered), runs, hashlib.sha256(kept).hexdigest())] += 1
-    assert Counter(tuple(r)[:5] for r in repeats.repeated_spans(docs).collect()) == expected
+    return expected
+
+
+def test_repeats_equal_brute_force(docs, texts):
+    found = repeats.repeated_spans(docs).collect()
+    assert Counter(tuple(r)[:5] for r in found) == removed_by_brute_force(texts)
+
+
+def test_repeats_of_periodic_runs(spark):
+    """Runs of a few bytes over and over, of all lengths around the limits, between other text."""
+    rng = random.Random(11)
+    units = ["a", "ab ", "Is onhe. ", "aaaaaaaaaaaaab", prose(rng, 8), prose(rng, 14)]
+    rows = []
+    for i in range(150):
+        unit = rng.choice(units)
+        turned = rng.randrange(len(unit))
+        run = ((unit[turned:] + unit[:turned]) * 800)[: rng.choice([150, 199, 200, 201, 230, 320, 420, 800])]
+        rows.append((i, prose(rng, rng.randrange(30)) + run + prose(rng, rng.randrange(30))))
+    found = repeats.repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(tuple(r)[:5] for r in found) == removed_by_brute_force(rows)
 
 
 def test_tokens_equal_the_tokenizers_library(spark, docs, texts):
