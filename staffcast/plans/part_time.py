@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from staffcast.operators import features as feat
 from staffcast.operators import metrics, mllib_models, splits
 from staffcast.plans.ingest import clean_staffing_weeks
-from staffcast.session import cut_lineage
+from staffcast.session import cut_lineage, write_result
 
 PT_FEATURES = ["week_key", "demand_hrs", "sched_hrs", "fixed_hrs", "ft_count"]
 LABEL = "pt_count"
@@ -94,8 +94,12 @@ def fit_predict_classification(spark: SparkSession, data_dir: str, codes=("DT",
     return out.select("model", "store_id", "week_key", "actual", "prediction")
 
 
-def part_time_model_sweep(spark: SparkSession, data_dir: str, codes=("DT", "RF")) -> DataFrame:
-    """Test-set MSE, RMSE and MAE of each code as regressor and classifier."""
+def part_time_model_sweep(spark: SparkSession, data_dir: str, codes=("DT", "RF"), out_dir: str | None = None) -> DataFrame:
+    """Test-set MSE, RMSE and MAE of each code as regressor and classifier.
+
+    Writes tables ``part_time_predictions`` and ``part_time_metrics`` and
+    returns the latter.
+    """
     rows = split_rows(spark, data_dir)
     train, test = rows.where(~F.col("is_test")), rows.where("is_test")
     counts = rows.agg(F.count_if(~F.col("is_test")).alias("n_train"), F.count_if("is_test").alias("n_test")).first()
@@ -108,11 +112,13 @@ def part_time_model_sweep(spark: SparkSession, data_dir: str, codes=("DT", "RF")
     preds = parts[0]
     for p in parts[1:]:
         preds = preds.unionByName(p)
+    preds = write_result(preds, "part_time_predictions", out_dir)
     m = metrics.regression_metrics(preds, ["model", "task"])
-    return m.select(
+    found = m.select(
         "model", "task", F.lit(counts["n_train"]).cast("bigint").alias("n_train"),
         F.lit(counts["n_test"]).cast("bigint").alias("n_test"), "mse", "rmse", "mae",
     )
+    return write_result(found, "part_time_metrics", out_dir)
 
 
 def pt_rank_regression(spark: SparkSession, data_dir: str) -> DataFrame:

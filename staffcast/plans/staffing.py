@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from staffcast.operators import cleaning, history, knn, linear, metrics, reports, splits
 from staffcast.operators.joins import bounded_broadcast
+from staffcast.session import write_result
 from staffcast.sources.tables import read_table
 
 FEATURES = ["store_id", "demand_hrs", "sched_hrs", "fixed_hrs", "year", "month", "week"]
@@ -114,9 +115,10 @@ def mean_forecast(split: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def seasonal_knn_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Season forecast for every store from the 7 most similar other store-weeks."""
-    return knn_forecast(prepared_split(spark, data_dir))
+def seasonal_knn_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Season forecast for every store from the 7 most similar other store-weeks,
+    written as table ``seasonal_predictions``."""
+    return write_result(knn_forecast(prepared_split(spark, data_dir)), "seasonal_predictions", out_dir)
 
 
 def knn_past_only_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,9 +260,12 @@ def multi_target_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def joint_staffing_forecast(spark: SparkSession, data_dir: str, year: int = SEASON_YEAR, from_month: int = SEASON_FROM_MONTH,
-                            n_stores: int = 5, seed: int = 42) -> DataFrame:
+                            n_stores: int = 5, seed: int = 42, out_dir: str | None = None) -> DataFrame:
     """Hold out the season of sampled stores and forecast FT and PT with four
-    models: extra trees, k-NN, least squares and a random forest."""
+    models: extra trees, k-NN, least squares and a random forest.
+
+    Writes and returns table ``joint_predictions``.
+    """
     clean = clean_extracts(spark, data_dir)
     rows = model_rows(clean)
     stores = splits.sample_stores(rows, n=n_stores, seed=seed)
@@ -270,12 +275,33 @@ def joint_staffing_forecast(spark: SparkSession, data_dir: str, year: int = SEAS
     # At most n_stores rows, so the sample is broadcast.
     marked = rows.join(F.broadcast(stores.withColumn("_sampled", F.lit(True))), "store_id", "left")
     split = cut_lineage(marked.withColumn("is_test", flag & F.coalesce(F.col("_sampled"), F.lit(False))).drop("_sampled"))
-    return (
+    forecasts = (
         extra_trees_forecast(split)
         .unionByName(knn_forecast(split))
         .unionByName(linear_forecast(split))
         .unionByName(random_forest_forecast(split))
     )
+    return write_result(forecasts, "joint_predictions", out_dir)
+
+
+JOINT_MODELS = ["extra_trees", "knn", "linear", "random_forest"]
+
+
+def joint_staffing_wide(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Actual headcount beside the truncated forecast of each joint model,
+    written as one table per target (``joint_wide_ft``, ``joint_wide_pt``)."""
+    forecasts = joint_staffing_forecast(spark, data_dir, out_dir=out_dir)
+    wide = reports.compare_models_wide(forecasts, ROW_KEY, JOINT_MODELS)
+    ft, pt = (write_result(wide.where(F.col("target") == t), f"joint_wide_{t}", out_dir) for t in TARGETS)
+    return ft.unionByName(pt)
+
+
+def joint_staffing_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Actual and predicted FT and PT per sampled store, week and joint model,
+    written as table ``joint_series``."""
+    series = reports.store_staffing_series(joint_staffing_forecast(spark, data_dir, out_dir=out_dir), ROW_KEY)
+    columns = [*ROW_KEY, "model", "store_id", "week_date", "ft_actual", "ft_pred", "pt_actual", "pt_pred"]
+    return write_result(series.select(*columns), "joint_series", out_dir)
 
 
 def standardized_split(split: DataFrame) -> DataFrame:

@@ -54,6 +54,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_result(df: DataFrame, name: str, out_dir: str | None = None) -> DataFrame:
+    """Write a job's result as Parquet table ``name`` and return it as written.
+
+    The table goes to ``out_dir``, where it must not exist yet, or else to a
+    new folder under the checkpoint folder.
+    """
+    path = os.path.join(out_dir, name) if out_dir else scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 class Stages:
     """Intermediate tables of one job, each deleted as soon as it is spent.
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staffcast.operators import forest, knn, linear
+from staffcast.plans import sales_models
 
 
 def _brute_knn(train: pd.DataFrame, test: pd.DataFrame, feats, tie, target, k):
@@ -158,3 +159,21 @@ def test_extra_trees_within_range_and_trees_differ(spark):
     exact = forest.extra_trees(train, train.limit(20).withColumn("id", F.lit(1)), ["a", "b"], ["ft", "pt"], n_trees=1, seed=0)
     for r in exact.collect():
         assert r["prediction_ft"] == pytest.approx(r["ft"]) and r["prediction_pt"] == pytest.approx(r["pt"])
+
+
+def test_extra_trees_split_over_the_cluster_and_in_tasks_agree(spark):
+    x = np.arange(400, dtype=float)
+    train = spark.createDataFrame(pd.DataFrame({"a": x, "b": x % 7, "ft": np.where(x < 200, 10, 50), "pt": x // 100}))
+    test = spark.createDataFrame(pd.DataFrame({"a": [20.2, 150.1, 250.3, 390.4], "b": [1.0] * 4}))
+    by_limit = []
+    for limit in (100_000, 150):
+        out = forest.extra_trees(train, test, ["a", "b"], ["ft", "pt"], n_trees=8, rows_in_task=limit)
+        by_limit.append([(r["prediction_ft"], r["prediction_pt"]) for r in out.orderBy("a").collect()])
+    for predictions in by_limit:
+        assert np.allclose(predictions, [(10, 0), (10, 1), (50, 2), (50, 3)], atol=3)
+
+
+def test_best_model_per_store(spark):
+    rows = [(1, "RF", "regression", 2.0), (1, "DT", "regression", 2.0), (1, "DT", "classification", 3.0), (2, "RF", "regression", None), (2, "DT", "regression", 9.0)]
+    best = sales_models.best_model_per_store(spark.createDataFrame(rows, "store_id int, model string, task string, rmse double"))
+    assert sorted(tuple(r) for r in best.collect()) == [(1, "DT", "regression", 2.0), (2, "DT", "regression", 9.0)]
