@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffcast.operators import cleaning, history, knn, linear, metrics, reports, splits
+from staffcast.operators import cleaning, history, knn, linear, metrics, mllib_models, reports, splits
 from staffcast.operators.joins import bounded_broadcast
 from staffcast.session import write_result
 from staffcast.sources.tables import read_table
@@ -225,7 +225,8 @@ def random_forest_forecast(split: DataFrame, n_trees: int = 400, max_depth: int
     from pyspark.ml.regression import RandomForestRegressor
 
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="_features")
-    train = assembler.transform(split.where(~F.col("is_test"))).persist()
+    train = assembler.transform(split.where(~F.col("is_test")))
+    train = mllib_models.in_fixed_order(train, list(TARGETS.values()), "_features").persist()
     test = assembler.transform(split.where("is_test"))
 
     def fit(col: str):

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from staffcast.operators import forest, knn, linear
+from staffcast.operators import features, forest, knn, linear, mllib_models
 from staffcast.plans import sales_models
 
 
@@ -177,3 +177,26 @@ def test_best_model_per_store(spark):
     rows = [(1, "RF", "regression", 2.0), (1, "DT", "regression", 2.0), (1, "DT", "classification", 3.0), (2, "RF", "regression", None), (2, "DT", "regression", 9.0)]
     best = sales_models.best_model_per_store(spark.createDataFrame(rows, "store_id int, model string, task string, rmse double"))
     assert sorted(tuple(r) for r in best.collect()) == [(1, "DT", "regression", 2.0), (2, "DT", "regression", 9.0)]
+
+
+@pytest.mark.parametrize("task", ["regression", "classification"])
+def test_forests_do_not_depend_on_shuffle_settings(spark, task):
+    """Above 10,000 rows, where thresholds come from a sample."""
+    rows = spark.range(12_000).select(
+        (F.xxhash64("id") % 1000 / 10.0).alias("a"), (F.xxhash64("id", F.lit(1)) % 100).cast("double").alias("b"), "id"
+    ).withColumn("label", F.floor(F.abs("a") / 20 + F.abs("b") / 50).cast("double"))
+    test = features.assemble(rows.where("id < 300"), ["a", "b"])
+    found = []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    for partitions in (8, 16):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        train = features.assemble(rows.repartition(partitions, "b"), ["a", "b"])
+        if task == "regression":
+            out = mllib_models.fit_predict_regression("RF", train, test, "label", ["a", "b"])
+        else:
+            out = mllib_models.fit_predict_classification("RF", train, test, "label")
+        found.append([r.prediction for r in out.orderBy("id").collect()])
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1] and len(set(found[0])) > 1
+    with pytest.raises(ValueError):
+        mllib_models.fit_predict_regression("XYZ", train, test, "label", ["a", "b"])
