@@ -1,4 +1,4 @@
-import itertools
+import os
 
 import numpy as np
 import pandas as pd
@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staffcast.operators import features, forest, knn, linear, mllib_models
-from staffcast.plans import sales_models
+from staffcast.plans import leaderboard, sales_models, staffing
 
 
 def _brute_knn(train: pd.DataFrame, test: pd.DataFrame, feats, tie, target, k):
@@ -200,3 +200,20 @@ def test_forests_do_not_depend_on_shuffle_settings(spark, task):
     assert found[0] == found[1] and len(set(found[0])) > 1
     with pytest.raises(ValueError):
         mllib_models.fit_predict_regression("XYZ", train, test, "label", ["a", "b"])
+
+
+def test_reports_and_leaderboard_read_back(spark, sf001, tmp_path):
+    """All workflows in small, through the tables that they write."""
+    out = str(tmp_path)
+    board = leaderboard.best_fit_leaderboard(spark, sf001, out_dir=out)
+    rows = board.collect()
+    for key in {(r.workflow, r.target) for r in rows}:
+        of_key = sorted((r.rank, r.is_best) for r in rows if (r.workflow, r.target) == key)
+        assert of_key == [(i + 1, i == 0) for i in range(len(of_key))]
+    written = {"joint_predictions", "part_time_predictions", "part_time_metrics", "sales_metrics", "best_fit_leaderboard"}
+    assert written <= set(os.listdir(out))
+    assert spark.read.parquet(os.path.join(out, "best_fit_leaderboard")).count() == len(rows)
+    forecasts = spark.read.parquet(os.path.join(out, "joint_predictions"))
+    per_row = forecasts.groupBy(*staffing.ROW_KEY, "target").count()
+    assert per_row.where("count <> 4").isEmpty() and not per_row.isEmpty()
+    assert forecasts.where("prediction is null").isEmpty()
