@@ -32,7 +32,7 @@ LEAST_WORDS = 8
 # A walk starts at least once in so many words.
 STRIDE = 4
 # Walks have as many steps as the window has words. A walk from an item takes the longest window
-# that fits, if that is at least two fifths of the item.
+# that fits between its start and the end of the item.
 WINDOWS = (8, 16, 32)
 # Tables of sampled steps for each window, and steps in each.
 TABLES, SAMPLES = 8, 6
@@ -125,7 +125,7 @@ class Items:
             at = _starts(words, np.array([0, len(words)]))
             walks = _walk(words, at, np.full(len(at), len(words)))
             for column, start in enumerate(at.tolist()):
-                fitting = [w for w, n in enumerate(WINDOWS) if 0.4 * len(words) <= n <= len(words) - start]
+                fitting = [w for w, n in enumerate(WINDOWS) if n <= len(words) - start]
                 for table in range(TABLES) if fitting else ():
                     keys.append(walks[fitting[-1] * TABLES + table, column])
                     owners.append((len(self.ids), start))

@@ -226,6 +226,20 @@ def test_benchmark_passages_are_found_and_clean_documents_left(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).filter(F.size("leaks") > 0).count() == 0
 
 
+def test_long_benchmark_items_are_found(spark):
+    rng = random.Random(10)
+    items = [(n, prose(rng, n)) for n in (81, 200, 1000)]
+    rows = []
+    for n, text in items:
+        words = text.split()
+        words[n // 2] = "other"
+        rows += [(n, prose(rng, 50) + " " + text), (-n, " ".join(words) + " " + prose(rng, 20))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    leaks = {r.doc_id: [x.item_id for x in r.leaks] for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert leaks == {i: [abs(i)] for i, _ in rows}
+
+
 def test_edit_distance_within():
     assert decontamination.edit_distance_within("kitten", "a sitting cat") == 2
     assert decontamination.edit_distance_within("abc", "") == 3
