@@ -1,12 +1,10 @@
 """Licence notices in documents, by an exact set-similarity join.
 
-Every line of a text is compared with templates of licence notices.  A line
-meets a template when it holds at least four fifths of the template's distinct
+Every line of a text is compared with templates of licence notices.  It meets a template when some window of its words, a few times
+as long as the template, holds at least four fifths of the template's distinct
 words.  Words are ordered by how often they occur in the whole corpus, rarest
-first.  A line that meets a template of n words, of which it needs m, must hold
-one of the n - m + 1 rarest, so only those are looked up; candidates that are
-too short, or whose first shared word stands too late, are dropped before the
-sets are compared.
+first.  A window that meets a template of n words, of which it needs m, must hold
+one of the n - m + 1 rarest, so only the surroundings of those are compared.
 """
 
 from __future__ import annotations
@@ -24,6 +22,8 @@ from pyspark.sql import functions as F
 from staffcast.llm.words import ALPHANUMERIC, find_words, hash_text, hash_words, text_blocks
 
 CONTAINMENT = Fraction(4, 5)
+# A window has so many times the words of the template, as notices name owners and files in between.
+WINDOW = 3
 
 # Phrases that count wherever their words follow each other, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -70,35 +70,63 @@ def word_counts(docs: DataFrame, words: list[int]) -> dict[int, int]:
 
 
 class _Templates:
-    """Templates as word sets in order of frequency, with an index of their prefixes."""
+    """Templates as word sets, with an index of their rarest words."""
 
     def __init__(self, templates: dict[str, str], counts: dict[int, int]):
-        self.labels, self.sets, self.needs = [], [], []
-        entries: dict[int, list[tuple[int, int]]] = {}
+        self.labels, self.sets, self.needs, self.windows = [], [], [], []
+        self.entries: dict[int, list[int]] = {}
         for number, (text, label) in enumerate(templates.items()):
-            words = sorted(set(hash_text(text)), key=lambda w: (counts.get(w, 0), w))
+            hashes = hash_text(text)
+            words = sorted(set(hashes), key=lambda w: (counts.get(w, 0), w))
             need = math.ceil(CONTAINMENT * len(words))
             self.labels.append(label)
             self.sets.append(frozenset(words))
             self.needs.append(need)
-            for place, word in enumerate(words[: len(words) - need + 1]):
-                entries.setdefault(word, []).append((number, place))
-        self.entries = entries
-        self.prefix_words = np.array(sorted(entries), dtype=np.uint64)
-
-    def matches(self, line: np.ndarray) -> Iterator[tuple[float, int, str]]:
-        """Containment, shared words and label of each template that a line of words meets."""
-        words = set(line.tolist())
-        first: dict[int, int] = {}
-        for word in words & self.entries.keys():
-            for number, place in self.entries[word]:
-                first[number] = min(place, first.get(number, place))
-        for number, place in first.items():
-            size, need = len(self.sets[number]), self.needs[number]
-            if min(len(words), size - place) >= need:
-                shared = len(self.sets[number] & words)
-                if shared >= need:
-                    yield shared / size, shared, self.labels[number]
+            self.windows.append(WINDOW * len(hashes))
+            for word in words[: len(words) - need + 1]:
+                self.entries.setdefault(word, []).append(number)
+        self.prefix_words = np.array(sorted(self.entries), dtype=np.uint64)
+
+    def matches(self, words: np.ndarray, hits: list[int]) -> dict[str, float]:
+        """Label and containment of each template that a line meets.
+
+        ``hits`` are the places of words of the index.  Notices resemble each
+        other, so a template does not count where better ones cover most of the
+        words that it shares with the text.
+        """
+        met = set()
+        for hit in hits:
+            for number in self.entries[int(words[hit])]:
+                found = self._best_window(words, hit, number)
+                if found:
+                    met.add((len(found) / len(self.sets[number]), len(found), self.labels[number], found))
+        labels: dict[str, float] = {}
+        covered: dict[int, tuple[float, int]] = {}
+        for containment, shared, label, places in sorted(met, reverse=True):
+            better = sum(covered.get(place, (0, 0)) > (containment, shared) for place in places)
+            if 2 * better <= shared:
+                labels[label] = max(containment, labels.get(label, 0.0))
+                for place in places:
+                    covered.setdefault(place, (containment, shared))
+        return labels
+
+    def _best_window(self, words: np.ndarray, hit: int, number: int) -> tuple[int, ...]:
+        """Places of the template's words in the best window around ``hit``, or none if they are too few."""
+        wanted, size = self.sets[number], self.windows[number]
+        begin = max(hit - size + 1, 0)
+        near = words[begin : hit + size].tolist()
+        if len(wanted.intersection(near)) < self.needs[number]:
+            return ()
+        best: tuple[int, ...] = ()
+        last: dict[int, int] = {}
+        for place, word in enumerate(near, begin):
+            if word in wanted:
+                last[word] = place
+                if place >= hit:
+                    inside = tuple(sorted(p for p in last.values() if p > place - size))
+                    if (len(inside), inside[0] - place) > (len(best), best[0] - best[-1] if best else 0):
+                        best = inside
+        return best if len(best) >= self.needs[number] else ()
 
 
 def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None) -> DataFrame:
@@ -107,8 +135,8 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None) -> D
     Returns one row per row: ``doc_id``; ``n_words``; ``n_base``, the places
     where a phrase of ``PHRASES`` stands; ``first_word`` and ``last_word``,
     where the first and last of them start, counting words from 0;
-    ``base_labels`` of the phrases; ``labels`` with that of the template that
-    each line meets best;
+    ``base_labels`` of the phrases; ``labels`` with those of all templates that
+    the text meets, too;
     and ``score``, 1 for a phrase and else the best containment of a template
     met, or 0.  A null, empty or wordless text has no labels and score 0.
     """
@@ -163,12 +191,12 @@ def _scan_block(block, known: _Templates, phrases: list[tuple[np.ndarray, str]])
         hits = np.flatnonzero(known.prefix_words[near] == hashes)
         breaks = np.union1d(np.flatnonzero(raw == 0x0A), offsets)
         line_words = np.searchsorted(starts, breaks)
-        for line in np.unique(np.searchsorted(line_words, hits, side="right") - 1).tolist():
-            begin, end = int(line_words[line]), int(line_words[line + 1])
-            row = int(np.searchsorted(first, begin, side="right")) - 1
-            # Notices resemble each other, so a line counts for the template that it meets best.
-            for containment, _, label in sorted(known.matches(hashes[begin:end]))[-1:]:
-                labels = met.setdefault(row, {})
+        parts = np.union1d(line_words, first)
+        owners, begins = np.unique(np.searchsorted(parts, hits, side="right") - 1, return_index=True)
+        for part, group in zip(owners.tolist(), np.split(hits, begins[1:]), strict=False):
+            begin, end = int(parts[part]), int(parts[part + 1])
+            labels = met.setdefault(int(np.searchsorted(first, begin, side="right")) - 1, {})
+            for label, containment in known.matches(hashes[begin:end], (group - begin).tolist()).items():
                 labels[label] = max(containment, labels.get(label, 0.0))
     for row, n_words in enumerate(np.diff(first).tolist()):
         found, more = places.get(row, []), met.get(row, {})

@@ -197,6 +197,18 @@ def test_license_notices(spark):
     assert [found[i].labels for i in (3, 4, 6, 7)] == [""] * 4 and found[3].n_words == 0
 
 
+def test_every_license_notice_of_a_line_counts(spark):
+    apache, mit = "Licensed under the Apache License, Version 2.0", "released under the MIT License"
+    filler = prose(random.Random(4), 60)
+    rows = [
+        (1, f"{apache} or {mit}"), (2, f"{apache} and the MIT License"), (3, "Released under the Apache License, Version 2.0"),
+        (4, f"{mit} {filler} {apache} {filler} Licensed under CC BY-SA 4.0"),
+    ]
+    found = {r.doc_id: r.labels for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1] == found[2] == "apache-2.0,mit" and found[3] == "apache-2.0"
+    assert found[4] == "apache-2.0,cc-by,cc-by-sa-4.0,mit"
+
+
 def test_languages_of_held_out_documents(spark, sf01):
     docs = spark.read.parquet(os.path.join(sf01, "documents.parquet")).select("doc_id", "text", "lang")
     model = language.train(docs.filter(~language.held_out()))
