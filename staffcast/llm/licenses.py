@@ -1,6 +1,7 @@
 """Licence notices in documents, by an exact set-similarity join.
 
-Every line of a text is compared with templates of licence notices.  It meets a template when some window of its words, a few times
+Every paragraph of a text is compared with templates of licence notices, across
+its line breaks.  It meets a template when some window of its words, a few times
 as long as the template, holds at least four fifths of the template's distinct
 words.  Words are ordered by how often they occur in the whole corpus, rarest
 first.  A window that meets a template of n words, of which it needs m, must hold
@@ -88,7 +89,7 @@ class _Templates:
         self.prefix_words = np.array(sorted(self.entries), dtype=np.uint64)
 
     def matches(self, words: np.ndarray, hits: list[int]) -> dict[str, float]:
-        """Label and containment of each template that a line meets.
+        """Label and containment of each template that a paragraph meets.
 
         ``hits`` are the places of words of the index.  Notices resemble each
         other, so a template does not count where better ones cover most of the
@@ -191,7 +192,8 @@ def _scan_block(block, known: _Templates, phrases: list[tuple[np.ndarray, str]])
         hits = np.flatnonzero(known.prefix_words[near] == hashes)
         breaks = np.union1d(np.flatnonzero(raw == 0x0A), offsets)
         line_words = np.searchsorted(starts, breaks)
-        parts = np.union1d(line_words, first)
+        # Lines without words part paragraphs.
+        parts = np.union1d(line_words[1:][np.diff(line_words) == 0], first)
         owners, begins = np.unique(np.searchsorted(parts, hits, side="right") - 1, return_index=True)
         for part, group in zip(owners.tolist(), np.split(hits, begins[1:]), strict=False):
             begin, end = int(parts[part]), int(parts[part + 1])

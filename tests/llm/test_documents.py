@@ -209,6 +209,16 @@ def test_every_license_notice_of_a_line_counts(spark):
     assert found[4] == "apache-2.0,cc-by,cc-by-sa-4.0,mit"
 
 
+def test_license_notices_run_across_line_breaks(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without\n{}modification, are permitted provided"
+    rows = [
+        (1, "Copyright\n\n" + bsd.format("")), (2, bsd.format(" * ")), (3, bsd.format("\n")),
+        (4, "Released\r\nunder the\r\nMIT License"),
+    ]
+    found = {r.doc_id: r.labels for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: "bsd", 2: "bsd", 3: "", 4: "mit"}
+
+
 def test_languages_of_held_out_documents(spark, sf01):
     docs = spark.read.parquet(os.path.join(sf01, "documents.parquet")).select("doc_id", "text", "lang")
     model = language.train(docs.filter(~language.held_out()))
