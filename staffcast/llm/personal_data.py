@@ -2,10 +2,11 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers have a format of
 their own.  They are the seeds of a bootstrap: the word before a seed and the
-shape of the seed make a lexical pattern.  Patterns and the tokens they extract
-form a graph, on which trust flows back and forth: a pattern is as good as the
-tokens it extracts, a token as good as the patterns that extract it.  Tokens
-that no format covers but trusted patterns do are reported as kind ``id``.
+word after it are lexical patterns, whatever the seed looks like.  Patterns and
+the tokens they extract form a graph, on which trust flows back and forth: a
+pattern is as good as the tokens it extracts, a token as good as the patterns
+that extract it, and trusted tokens are seeds of the next round.  Tokens that no
+format covers but trusted patterns do are reported as kind ``id``.
 
 All of it is DataFrame operations; no Python runs on the executors.
 """
@@ -34,14 +35,18 @@ HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9][0-9 -]{10,}+", "pho
 KINDS = (*FORMATS, "id")
 CARD_DIGITS, PHONE_DIGITS = (12, 19), (9, 15)
 
-# Tokens that may be identifiers: they start with a digit and have five or more.
-TOKEN = "(?<![0-9A-Za-z_-])[0-9][0-9A-Za-z_-]++"
+# Tokens that may be identifiers: letters and digits in groups, with five digits or more. Groups are
+# parted by single signs, or by spaces between digits, as in "(555) 010 1234" and "AB-12/345".
+TOKEN = (
+    r"(?<![0-9A-Za-z]|[0-9A-Za-z][_./-])(?:\([0-9]++\) ?+|(?:[A-Za-z]++[_./-]?+)*+)"
+    r"[0-9][0-9A-Za-z]*+(?:[_./-][0-9A-Za-z]++| [0-9]{2,}+(?![0-9A-Za-z]))*+"
+)
 TOKEN_DIGITS = 5
-# How far before a match its context is looked for.
+# How far before and after a match its context is looked for.
 CONTEXT_CHARS = 40
 ROUNDS = 3
-# Trust from which a token counts, and seeds that a pattern must have met.
-TRUST, LEAST_SEEDS = 0.8, 5
+# Trust from which a token counts, trusted tokens that a pattern must have met, and their least share.
+TRUST, LEAST_SEEDS, LEAST_WORTH = 0.8, 5, 0.5
 
 _SPANS = "array<struct<start:int,end:int,match:string>>"
 
@@ -93,10 +98,12 @@ def _with_formats(docs: DataFrame) -> DataFrame:
                 F.col("text"), F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)) + 1,
                 F.least(span["start"], F.lit(CONTEXT_CHARS)),
             )
+            after = F.substring(F.col("text"), span["end"] + 1, F.lit(CONTEXT_CHARS))
             return F.struct(
                 span["start"].alias("start"), F.lit(rank).alias("rank"), span["end"].alias("end"),
                 F.lit(kind).alias("kind"), span["match"].alias("match"),
                 F.lower(F.regexp_extract(before, r"(\S+)\s*$", 1)).alias("before"),
+                F.lower(F.regexp_extract(after, r"^[^\p{L}\p{N}]*+([\p{L}\p{N}]++)", 1)).alias("after"),
             )
 
         return describe
@@ -106,7 +113,7 @@ def _with_formats(docs: DataFrame) -> DataFrame:
         found = F.when(F.col("text").rlike(HINTS[kind]), _located(F.col("text"), pattern)).otherwise(none)
         base.append(F.transform(F.filter(found, _valid(kind)), described(rank, kind)))
     docs = docs.withColumn("base", F.coalesce(F.array_sort(F.concat(*base)), F.array()))
-    tokens = F.when(F.col("text").rlike("[0-9]{2}"), _located(F.col("text"), TOKEN)).otherwise(none)
+    tokens = F.when(F.col("text").rlike("[0-9]"), _located(F.col("text"), TOKEN)).otherwise(none)
     free = F.filter(
         F.filter(tokens, lambda t: F.length(F.regexp_replace(t["match"], "[^0-9]", "")) >= TOKEN_DIGITS),
         lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])),
@@ -114,22 +121,20 @@ def _with_formats(docs: DataFrame) -> DataFrame:
     return docs.withColumn("other", F.coalesce(F.transform(free, described(len(FORMATS), KINDS[-1])), F.array()))
 
 
-def _pattern(span: Column) -> Column:
-    """The lexical pattern of a span: the word before it and the shape of its text."""
-    shape = F.regexp_replace(F.regexp_replace(span["match"], "[0-9]", "9"), "[A-Za-z]+", "a")
-    return F.xxhash64(span["before"], shape)
+def _patterns(span: Column) -> Column:
+    """The lexical patterns of a span: the word before it and the word after it."""
+    sides = [F.when(span[side] != "", F.xxhash64(F.lit(side), span[side])) for side in ("before", "after")]
+    return F.array_compact(F.array(*sides))
 
 
 def _trusted(found: DataFrame, stages: Stages) -> DataFrame:
     """Row and span of every further identifier that trusted patterns extract."""
-    seeds = found.select(F.explode("base").alias("span")).select(
-        _pattern(F.col("span")).alias("pattern"), F.xxhash64("span.match").alias("token"), F.lit(1.0).alias("seed")
-    )
-    others = found.select("row", F.explode("other").alias("span")).withColumns(
-        {"pattern": _pattern(F.col("span")), "token": F.xxhash64("span.match")}
-    )
+    token = F.xxhash64("span.match").alias("token")
+    pattern = F.explode(_patterns(F.col("span"))).alias("pattern")
+    seeds = found.select(F.explode("base").alias("span")).select(pattern, token, F.lit(1.0).alias("seed"))
+    others = found.select("row", F.explode("other").alias("span"))
     edges = stages.write(
-        seeds.unionByName(others.select("pattern", "token", F.lit(0.0).alias("seed")))
+        seeds.unionByName(others.select(pattern, token, F.lit(0.0).alias("seed")))
         .groupBy("pattern", "token")
         .agg(F.max("seed").alias("seed"))
         .withColumn("trust", F.col("seed"))
@@ -137,8 +142,8 @@ def _trusted(found: DataFrame, stages: Stages) -> DataFrame:
     for _ in range(ROUNDS):
         patterns = (
             edges.groupBy("pattern")
-            .agg(F.avg("trust").alias("worth"), F.sum("seed").alias("seeds"))
-            .filter(F.col("seeds") >= LEAST_SEEDS)
+            .agg(F.avg("trust").alias("worth"), F.count_if(F.col("trust") >= TRUST).alias("seeds"))
+            .filter((F.col("seeds") >= LEAST_SEEDS) & (F.col("worth") >= LEAST_WORTH))
         )
         doubt = F.sum(F.log(F.greatest(1 - F.coalesce("worth", F.lit(0.0)), F.lit(1e-9))))
         tokens = (
@@ -150,7 +155,7 @@ def _trusted(found: DataFrame, stages: Stages) -> DataFrame:
         stages.drop(edges)
         edges = after
     trusted = edges.filter((F.col("seed") == 0) & (F.col("trust") >= TRUST)).select("token").distinct()
-    return others.join(trusted, "token").groupBy("row").agg(F.collect_list("span").alias("added"))
+    return others.withColumn("token", token).join(trusted, "token").groupBy("row").agg(F.collect_list("span").alias("added"))
 
 
 def find_personal_data(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -158,8 +163,8 @@ def find_personal_data(docs: DataFrame, keep: list[str] | None = None) -> DataFr
 
     The new columns are ``base`` with the spans of all formats and ``added`` with
     those that context gives away.  Both are arrays of structs with ``start``
-    and ``end`` in characters (end exclusive), ``kind``, ``match`` and ``before``,
-    the word before it, in order of start and kind.  A null or empty text has
+    and ``end`` in characters (end exclusive), ``kind``, ``match``, ``before``
+    and ``after``, the words around it, in order of start and kind.  A null or empty text has
     none.  ``keep`` names the columns of ``docs`` to return; by default all.
     """
     stages = Stages(docs.sparkSession, "personal-data")

@@ -165,6 +165,22 @@ def test_personal_data_formats_and_context(spark):
     assert clean[20] == "<EMAIL><EMAIL>" and clean[23] is None and clean[27] == "é🙂 <EMAIL>"
 
 
+def test_identifiers_in_the_places_of_known_ones_are_found(spark):
+    # All numbers are made up for the test.
+    rows = [f"please call +1 (555) 010-{1000 + i} now" for i in range(30)]
+    unseen = ["555-010-7777", "(555) 010 8888", "AB1234567", "12/345.678"]
+    rows += [f"please call {token} now" for token in unseen]
+    # Identifiers known from one place open another one.
+    shared = [f"K{i}-20{i}31" for i in range(6)]
+    rows += [f"so call {token} now" for token in shared] + [f"her badge {token} expired" for token in shared]
+    rows += ["her badge 99-1234 expired", "on page 10045 of", "x" * 9000 + " " + "a-" * 9000]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    added = {r.doc_id: [s.match for s in r.added] for r in personal_data.find_personal_data(docs).collect()}
+    assert [added[30 + i] for i in range(4)] == [[token] for token in unseen]
+    assert added[len(rows) - 3] == ["99-1234"]
+    assert added[0] == added[len(rows) - 2] == added[len(rows) - 1] == []
+
+
 def test_shards_are_gapless_and_growth_moves_documents_to_the_new_one_only(docs, texts):
     rows = sharding.shard_documents(docs, sharding.even_tree(), sharding.with_new_region(sharding.even_tree())).collect()
     data = [(i, (t or "").encode()) for i, t in texts]
