@@ -9,6 +9,9 @@ equality at a few random steps, tried repeatedly, finds near copies.
 Walks start at words that are the least of their neighbourhood by hash, in items
 and documents alike, so a passage is seen from several places wherever it stands.
 Candidates are confirmed by the exact edit distance of the whole item.
+
+Exact copies do not depend on walks: the first words of each item are looked up
+at every word of a document.
 """
 
 from __future__ import annotations
@@ -27,8 +30,10 @@ from staffcast.llm.words import ALPHANUMERIC, find_words, hash_words, random_wor
 
 # Edits, in percent of an item's characters, up to which a passage repeats it.
 EDIT_PERCENT = 15
-# Shorter items occur by chance and are never reported.
+# Items of fewer words must occur word for word, as near ones occur by chance.
 LEAST_WORDS = 8
+# One or two words occur in any text and are never reported.
+LEAST_EXACT_WORDS = 3
 # A walk starts at least once in so many words.
 STRIDE = 4
 # Walks have as many steps as the window has words. A walk from an item takes the longest window
@@ -43,6 +48,7 @@ ITEMS_AT_ONCE = 20_000
 
 _BITS = random_words(max(WINDOWS), seed=11) | np.uint64(1)
 _KEYS = random_words(len(WINDOWS) * TABLES, seed=12)
+_PLACES = random_words(LEAST_WORDS, seed=15) | np.uint64(1)
 _FILTER_BITS = 20
 
 
@@ -90,6 +96,14 @@ def _walk(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
     return keys
 
 
+def _runs(words: np.ndarray) -> Iterator[np.ndarray]:
+    """Keys of the next 1, 2, ... ``LEAST_WORDS`` words from each word on."""
+    keys = np.zeros(len(words), dtype=np.uint64)
+    for i, factor in enumerate(_PLACES):
+        keys[: max(len(words) - i, 0)] += words[i:] * factor
+        yield keys
+
+
 def _normal(text: str) -> str:
     """Lower-case words of ``text``, separated by single spaces."""
     raw = np.frombuffer(text.encode("utf-8"), dtype=np.uint8)
@@ -120,9 +134,13 @@ class Items:
             raw = np.frombuffer(text.encode("utf-8"), dtype=np.uint8)
             starts, ends = find_words(raw, np.array([0, len(raw)]), ALPHANUMERIC)
             words = hash_words(raw, starts, ends)
-            if len(words) < LEAST_WORDS:
+            if len(words) < LEAST_EXACT_WORDS:
                 continue
-            at = _starts(words, np.array([0, len(words)]))
+            *_, run = islice(_runs(words), len(words))
+            keys.append(run[0])
+            owners.append((len(self.ids), 0))
+            # Words before a passage can make any of its first words a start.
+            at = np.union1d(_starts(words, np.array([0, len(words)])), np.arange(STRIDE - 1))
             walks = _walk(words, at, np.full(len(at), len(words)))
             for column, start in enumerate(at.tolist()):
                 fitting = [w for w, n in enumerate(WINDOWS) if n <= len(words) - start]
@@ -162,12 +180,15 @@ class Items:
                 (int(rows[c]), item, int(at[c]) - start)
                 for c, item, start in self.find(_walk(words, at, first[rows + 1]))
             }
+            for run in islice(_runs(words), LEAST_EXACT_WORDS - 1, None):
+                for c, item, _ in self.find([run]):
+                    candidates.add((int(np.searchsorted(first, c, side="right")) - 1, item, c))
             unsettled = []
             for row, item, place in sorted(candidates):
                 own = self.words[item]
                 if place >= first[row] and np.array_equal(words[place : min(place + len(own), first[row + 1])], own):
                     found[row][self.ids[item]] = 0
-                else:
+                elif len(own) >= LEAST_WORDS:
                     unsettled.append((row, item, place))
             for row, item, place in unsettled:
                 item_id, most = self.ids[item], EDIT_PERCENT * len(self.texts[item]) // 100
@@ -197,8 +218,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``benchmark`` has columns ``item_id`` and ``text``.  The new column
     ``leaks`` is an array of ``item_id`` and ``edits`` (characters to change,
     ignoring case, punctuation and spacing), empty for clean, empty and null
-    texts.  All other columns of ``docs`` stay.  Null items and items of fewer
-    than ``LEAST_WORDS`` words are ignored.
+    texts.  All other columns of ``docs`` stay.  Items of fewer than ``LEAST_WORDS``
+    words are found only word for word, ignoring the case of A-Z.  Null items and
+    items of fewer than ``LEAST_EXACT_WORDS`` words are ignored.
 
     Items are searched for in blocks of fixed size, each in one pass over the
     documents, so a large benchmark takes more passes but no more memory.

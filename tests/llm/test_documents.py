@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -278,6 +279,14 @@ def test_long_benchmark_items_are_found(spark):
     assert leaks == {i: [abs(i)] for i, _ in rows}
 
 
+def test_copies_of_short_benchmark_items_are_found():
+    rng = random.Random(12)
+    items = [(i, prose(rng, 3 + i % 8)) for i in range(80)]
+    column = pa.array([f"{prose(rng, 20)} {text.upper()}. {prose(rng, 20)}" for _, text in items] + [items[7][1]])
+    found = [set(leaks) for leaks in decontamination.Items(items).matches(column)]
+    assert all(i in leaks for i, leaks in enumerate(found[:80])) and found[80] == {7}
+
+
 def test_edit_distance_within():
     assert decontamination.edit_distance_within("kitten", "a sitting cat") == 2
     assert decontamination.edit_distance_within("abc", "") == 3
