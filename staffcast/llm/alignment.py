@@ -14,10 +14,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain, pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -43,11 +42,22 @@ COUNT_ROWS = 2_000_000
 
 
 class _Tokenizer:
-    """Ids of texts that start with a space, and the bytes of each id."""
+    """Ids of texts that start with a space: those of all texts in one array, and how
+    many each text has.  Also the bytes and the decimal name of each id."""
 
     def __init__(self, token_bytes: list[bytes]):
         self.token_bytes = token_bytes
-        self.sizes = [len(b) for b in token_bytes]
+        self.sizes = np.array([len(b) for b in token_bytes])
+        self.names = [str(i) for i in range(len(token_bytes))]
+
+    def gives_back(self, ids: np.ndarray, counts: np.ndarray, texts: list[bytes]) -> np.ndarray:
+        """Whether the tokens of each text have exactly its bytes."""
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        found = b"".join(map(self.token_bytes.__getitem__, ids.tolist()))
+        places = np.concatenate([[0], np.cumsum(self.sizes[ids])])[ends].tolist()
+        if found == b"".join(texts) and np.diff(places).tolist() == list(map(len, texts)):
+            return np.ones(len(texts), dtype=bool)
+        return np.array([found[i:j] == text for (i, j), text in zip(pairwise(places), texts, strict=True)])
 
 
 class ByteTokenizer(_Tokenizer):
@@ -59,8 +69,10 @@ class ByteTokenizer(_Tokenizer):
         self._encoder = Encoder(merges)
         super().__init__(merges.token_bytes)
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return [np.concatenate([*ids]).tolist() for ids in self._encoder.encode_all(texts)]
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [list(ids) for ids in self._encoder.encode_all(texts)]
+        counts = np.array([sum(map(len, ids)) for ids in found])
+        return np.concatenate(list(chain.from_iterable(found))).astype(np.int64), counts
 
 
 class PieceTokenizer(_Tokenizer):
@@ -77,8 +89,9 @@ class PieceTokenizer(_Tokenizer):
             for i, piece in zip(ids, pieces, strict=True)
         ])
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return self._model.encode([text[1:] for text in texts], num_threads=1)  # it adds the space itself
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = self._model.encode([text[1:] for text in texts], num_threads=1)  # it adds the space itself
+        return np.fromiter(chain.from_iterable(found), dtype=np.int64), np.array(list(map(len, found)))
 
 
 def common_cuts(ends_a: list[int], ends_b: list[int]) -> tuple[list[int], list[int]]:
@@ -89,13 +102,35 @@ def common_cuts(ends_a: list[int], ends_b: list[int]) -> tuple[list[int], list[i
     return [0, *map(index_a.__getitem__, common)], [0, *map(index_b.__getitem__, common)]
 
 
+def _linked(a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The links of all groups in order: group, both ids, and how often they occur in it.
+
+    Ids of a crowded group are made distinct first, so that a long stretch without common
+    ends costs no more than its different ids.
+    """
+    n_b = np.diff(cuts_b)
+    links = np.diff(cuts_a) * n_b
+    plain = np.flatnonzero(links <= CROWDED)
+    sizes = links[plain]
+    group = np.repeat(plain, sizes)
+    place = np.arange(len(group)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    found = [(group, a[cuts_a[group] + place // n_b[group]], b[cuts_b[group] + place % n_b[group]], np.ones_like(group))]
+    for g in np.flatnonzero(links > CROWDED):
+        ids_a, times_a = np.unique(a[cuts_a[g] : cuts_a[g + 1]], return_counts=True)
+        ids_b, times_b = np.unique(b[cuts_b[g] : cuts_b[g + 1]], return_counts=True)
+        times = np.outer(times_a, times_b).ravel()
+        found.append((np.full(len(times), g), np.repeat(ids_a, len(ids_b)), np.tile(ids_b, len(ids_a)), times))
+    columns = [np.concatenate(column) for column in zip(*found, strict=True)]
+    order = np.argsort(columns[0], kind="stable")
+    return tuple(column[order] for column in columns)
+
+
 class Aligner:
     """Aligns texts, and remembers how their parts align."""
 
     def __init__(self, one: _Tokenizer, two: _Tokenizer):
         self._one, self._two = one, two
-        self._ids_b = len(two.sizes)
-        self.n_pairs = len(one.sizes) * self._ids_b
+        self.n_pairs = len(one.sizes) * len(two.sizes)
         self._forget()
 
     def _forget(self) -> None:
@@ -106,56 +141,49 @@ class Aligner:
         self._bounds = np.zeros(REMEMBERED_PARTS + 1, dtype=np.int64)
         self._links = np.zeros((2, 1 << 16), dtype=np.int64)
 
-    def _align(self, text: str, a: list[int], b: list[int], links: list[tuple[int, int]]) -> tuple[int, ...]:
-        """Align one part: adds its linked pairs to ``links`` and returns its sums."""
-        whole = text.encode("utf-8")
-        if any(b"".join(map(t.token_bytes.__getitem__, ids)) != whole for t, ids in ((self._one, a), (self._two, b))):
-            self._groups.append("")
-            return 0, 0, 0, 0, 1
-        cuts_a, cuts_b = common_cuts(
-            list(accumulate(map(self._one.sizes.__getitem__, a))), list(accumulate(map(self._two.sizes.__getitem__, b)))
-        )
-        names, n_links = [], 0
-        for (i, j), (k, m) in zip(pairwise(cuts_a), pairwise(cuts_b), strict=True):
-            group_a, group_b = a[i:j], b[k:m]
-            names.append(f"{','.join(map(str, group_a))}|{','.join(map(str, group_b))}")
-            n_links += len(group_a) * len(group_b)
-            if len(group_a) * len(group_b) <= CROWDED:
-                links += [(x * self._ids_b + y, 1) for x in group_a for y in group_b]
-            else:
-                of_b = Counter(group_b).items()
-                links += [(x * self._ids_b + y, n * p) for x, n in Counter(group_a).items() for y, p in of_b]
-        self._groups.append(";".join(names))
-        return len(a), len(b), len(names), n_links, 0
-
     def _learn(self, parts: list[str]) -> None:
-        first, start = len(self._known), int(self._bounds[len(self._known)])
-        links: list[tuple[int, int]] = []
-        sums, ends = [], []
-        for part, a, b in zip(parts, self._one.encode(parts), self._two.encode(parts), strict=True):
-            sums.append(self._align(part, a, b, links))
-            ends.append(start + len(links))
-        self._known.update(zip(parts, range(first, first + len(parts)), strict=True))
-        if first + len(parts) > len(self._sums):  # one block of texts can hold more than is remembered
-            more = first + len(parts) - len(self._sums)
-            self._sums = np.concatenate([self._sums, np.zeros((more, 5), dtype=np.int64)])
-            self._bounds = np.concatenate([self._bounds, np.zeros(more, dtype=np.int64)])
-        self._sums[first : first + len(parts)] = np.array(sums, dtype=np.int64).reshape(-1, 5)
-        self._bounds[first + 1 : first + 1 + len(parts)] = ends
-        while start + len(links) > self._links.shape[1]:
+        """Align new parts as if they were one text, which is cut at their ends for both."""
+        whole = [part.encode("utf-8") for part in parts]
+        (a, counts_a), (b, counts_b) = self._one.encode(parts), self._two.encode(parts)
+        fits = self._one.gives_back(a, counts_a, whole) & self._two.gives_back(b, counts_b, whole)
+        a, b = a[np.repeat(fits, counts_a)], b[np.repeat(fits, counts_b)]
+        counts_a, counts_b = counts_a * fits, counts_b * fits
+        cuts_a, cuts_b = common_cuts(np.cumsum(self._one.sizes[a]).tolist(), np.cumsum(self._two.sizes[b]).tolist())
+        names_a, names_b = ([t.names[i] for i in ids.tolist()] for t, ids in ((self._one, a), (self._two, b)))
+        names = [
+            f"{names_a[i]}|{names_b[k]}" if j - i == m - k == 1 else f"{','.join(names_a[i:j])}|{','.join(names_b[k:m])}"
+            for i, j, k, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:], strict=False)
+        ]
+        # How many groups the parts up to each one have.
+        groups = np.searchsorted(cuts_a, np.concatenate([[0], np.cumsum(counts_a)]))
+        group, ids_a, ids_b, times = _linked(a, b, np.array(cuts_a), np.array(cuts_b))
+        ends = np.searchsorted(group, groups)
+        n_links = np.diff(np.concatenate([[0], np.cumsum(times)])[ends])
+
+        first, last = len(self._known), len(self._known) + len(parts)
+        self._known.update(zip(parts, range(first, last), strict=True))
+        self._groups += [";".join(names[i:j]) for i, j in pairwise(groups.tolist())]
+        if last > len(self._sums):  # one block of texts can hold more than is remembered
+            self._sums = np.concatenate([self._sums, np.zeros((last - len(self._sums), 5), dtype=np.int64)])
+            self._bounds = np.concatenate([self._bounds, np.zeros(last + 1 - len(self._bounds), dtype=np.int64)])
+        self._sums[first:last] = np.stack([counts_a, counts_b, np.diff(groups), n_links, ~fits], axis=1)
+        start = int(self._bounds[first])
+        self._bounds[first + 1 : last + 1] = start + ends[1:]
+        while start + len(times) > self._links.shape[1]:
             self._links = np.concatenate([self._links, np.zeros_like(self._links)], axis=1)
-        self._links[:, start : start + len(links)] = np.array(links, dtype=np.int64).reshape(-1, 2).T
+        self._links[:, start : start + len(times)] = ids_a * len(self._two.sizes) + ids_b, times
 
     def align_all(self, texts: list[str]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray, np.ndarray]:
         """For each text its sums and the digest of its groups; then the distinct linked
-        pairs of all texts as text, ``a * ids_b + b``, and how often each is linked."""
+        pairs of all texts: the text, the pair as one number, and how often it is linked."""
         parts = [PART.findall(" " + text) if text else [] for text in texts]
         distinct = set(chain.from_iterable(parts))
         new = [part for part in distinct if part not in self._known]
         if len(self._known) + len(new) > REMEMBERED_PARTS or self._bounds[len(self._known)] > REMEMBERED_LINKS:
             self._forget()
             new = list(distinct)
-        self._learn(new)
+        if new:
+            self._learn(new)
         numbers = np.fromiter(map(self._known.__getitem__, chain.from_iterable(parts)), dtype=np.int64)
         ends = np.cumsum([0, *map(len, parts)])
         sums = np.concatenate([np.zeros((1, 5), dtype=np.int64), np.cumsum(self._sums[numbers], axis=0)])
