@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from staffcast.operators import cleaning, history, knn, linear, metrics, mllib_models, reports, splits
 from staffcast.operators.joins import bounded_broadcast
-from staffcast.session import write_result
+from staffcast.session import cut_lineage, write_result
 from staffcast.sources.tables import read_table
 
 FEATURES = ["store_id", "demand_hrs", "sched_hrs", "fixed_hrs", "year", "month", "week"]
@@ -58,8 +58,6 @@ def seasonal_split(rows: DataFrame, stores: DataFrame | None = None) -> DataFram
 
 def prepared_split(spark: SparkSession, data_dir: str, stores: DataFrame | None = None) -> DataFrame:
     """Model rows with ``is_test``, checkpointed: every model reads them."""
-    from staffcast.session import cut_lineage
-
     return cut_lineage(seasonal_split(model_rows(clean_extracts(spark, data_dir)), stores))
 
 
@@ -260,49 +258,55 @@ def multi_target_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return random_forest_forecast(prepared_split(spark, data_dir))
 
 
-def joint_staffing_forecast(spark: SparkSession, data_dir: str, year: int = SEASON_YEAR, from_month: int = SEASON_FROM_MONTH,
-                            n_stores: int = 5, seed: int = 42, out_dir: str | None = None) -> DataFrame:
-    """Hold out the season of sampled stores and forecast FT and PT with four
-    models: extra trees, k-NN, least squares and a random forest.
+JOINT_MODELS = ["extra_trees", "knn", "linear", "random_forest"]
+
+
+def joint_staffing_tables(spark: SparkSession, data_dir: str, year: int = SEASON_YEAR, from_month: int = SEASON_FROM_MONTH,
+                          n_stores: int = 5, seed: int = 42, out_dir: str | None = None) -> dict[str, DataFrame]:
+    """Hold out the season of sampled stores, forecast FT and PT with four models
+    (extra trees, k-NN, least squares and a random forest), and report on them.
 
-    Writes and returns table ``joint_predictions``.
+    Each model is fitted once.  Writes and returns ``joint_predictions`` and, made from
+    that table, the actual headcount beside each model's truncated forecast
+    (``joint_wide_ft``, ``joint_wide_pt``) and both headcounts per store, week and model
+    (``joint_series``).
     """
-    clean = clean_extracts(spark, data_dir)
-    rows = model_rows(clean)
+    rows = model_rows(clean_extracts(spark, data_dir))
     stores = splits.sample_stores(rows, n=n_stores, seed=seed)
-    flag = splits.season_flag(year, from_month)
-    from staffcast.session import cut_lineage
-
     # At most n_stores rows, so the sample is broadcast.
     marked = rows.join(F.broadcast(stores.withColumn("_sampled", F.lit(True))), "store_id", "left")
-    split = cut_lineage(marked.withColumn("is_test", flag & F.coalesce(F.col("_sampled"), F.lit(False))).drop("_sampled"))
+    is_test = splits.season_flag(year, from_month) & F.coalesce(F.col("_sampled"), F.lit(False))
+    split = cut_lineage(marked.withColumn("is_test", is_test).drop("_sampled"))
     forecasts = (
         extra_trees_forecast(split)
         .unionByName(knn_forecast(split))
         .unionByName(linear_forecast(split))
         .unionByName(random_forest_forecast(split))
     )
-    return write_result(forecasts, "joint_predictions", out_dir)
+    tables = {"joint_predictions": write_result(forecasts, "joint_predictions", out_dir)}
+    wide = reports.compare_models_wide(tables["joint_predictions"], ROW_KEY, JOINT_MODELS)
+    series = reports.store_staffing_series(tables["joint_predictions"], ROW_KEY)
+    made = {f"joint_wide_{target}": wide.where(F.col("target") == target) for target in TARGETS}
+    made["joint_series"] = series.select(
+        *ROW_KEY, "model", "store_id", "week_date", "ft_actual", "ft_pred", "pt_actual", "pt_pred"
+    )
+    return tables | {name: write_result(table, name, out_dir) for name, table in made.items()}
 
 
-JOINT_MODELS = ["extra_trees", "knn", "linear", "random_forest"]
+def joint_staffing_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Forecasts of the four joint models for the season of five sampled stores."""
+    return joint_staffing_tables(spark, data_dir, out_dir=out_dir)["joint_predictions"]
 
 
 def joint_staffing_wide(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Actual headcount beside the truncated forecast of each joint model,
-    written as one table per target (``joint_wide_ft``, ``joint_wide_pt``)."""
-    forecasts = joint_staffing_forecast(spark, data_dir, out_dir=out_dir)
-    wide = reports.compare_models_wide(forecasts, ROW_KEY, JOINT_MODELS)
-    ft, pt = (write_result(wide.where(F.col("target") == t), f"joint_wide_{t}", out_dir) for t in TARGETS)
-    return ft.unionByName(pt)
+    """Actual headcount beside the truncated forecast of each joint model."""
+    tables = joint_staffing_tables(spark, data_dir, out_dir=out_dir)
+    return tables["joint_wide_ft"].unionByName(tables["joint_wide_pt"])
 
 
 def joint_staffing_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Actual and predicted FT and PT per sampled store, week and joint model,
-    written as table ``joint_series``."""
-    series = reports.store_staffing_series(joint_staffing_forecast(spark, data_dir, out_dir=out_dir), ROW_KEY)
-    columns = [*ROW_KEY, "model", "store_id", "week_date", "ft_actual", "ft_pred", "pt_actual", "pt_pred"]
-    return write_result(series.select(*columns), "joint_series", out_dir)
+    """Actual and predicted FT and PT per sampled store, week and joint model."""
+    return joint_staffing_tables(spark, data_dir, out_dir=out_dir)["joint_series"]
 
 
 def standardized_split(split: DataFrame) -> DataFrame:

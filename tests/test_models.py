@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from staffcast.operators import features, forest, knn, linear, mllib_models
+from staffcast.operators import boosting, features, forest, knn, linear, mllib_models
 from staffcast.plans import leaderboard, sales_models, staffing
 
 
@@ -210,10 +210,47 @@ def test_reports_and_leaderboard_read_back(spark, sf001, tmp_path):
     for key in {(r.workflow, r.target) for r in rows}:
         of_key = sorted((r.rank, r.is_best) for r in rows if (r.workflow, r.target) == key)
         assert of_key == [(i + 1, i == 0) for i in range(len(of_key))]
-    written = {"joint_predictions", "part_time_predictions", "part_time_metrics", "sales_metrics", "best_fit_leaderboard"}
+    joint = {"joint_predictions", "joint_wide_ft", "joint_wide_pt", "joint_series"}
+    sweeps = {"part_time_predictions", "part_time_metrics", "sales_predictions", "sales_metrics"}
+    written = {*joint, *sweeps, "best_fit_leaderboard"}
     assert written <= set(os.listdir(out))
     assert spark.read.parquet(os.path.join(out, "best_fit_leaderboard")).count() == len(rows)
     forecasts = spark.read.parquet(os.path.join(out, "joint_predictions"))
     per_row = forecasts.groupBy(*staffing.ROW_KEY, "target").count()
     assert per_row.where("count <> 4").isEmpty() and not per_row.isEmpty()
     assert forecasts.where("prediction is null").isEmpty()
+    tables = {name: spark.read.parquet(os.path.join(out, name)) for name in (*joint, *sweeps)}
+    for target in ("ft", "pt"):
+        wide = tables[f"joint_wide_{target}"]
+        assert set(staffing.JOINT_MODELS) <= set(wide.columns)
+        assert wide.count() == per_row.where(F.col("target") == target).count()
+    series = tables["joint_series"].join(forecasts.where("target = 'pt'"), [*staffing.ROW_KEY, "model"])
+    assert series.count() == tables["joint_series"].count() == forecasts.count() / 2
+    assert series.where("pt_actual <> actual or pt_pred <> prediction_trunc").isEmpty()
+    errors = tables["sales_predictions"].groupBy("model", "task").agg(F.sqrt(F.avg((F.col("actual") - F.col("prediction")) ** 2)).alias("again"))
+    assert errors.join(tables["sales_metrics"], ["model", "task"]).where("abs(again - rmse) < 1e-6 * rmse").count() == 4
+
+
+def test_boosted_classes(spark):
+    """Classes in bands of one feature, a few of them rare; the other feature is noise."""
+    rng = np.random.default_rng(3)
+    x = np.round(rng.uniform(0, 100, 900), 2)
+    label = np.select([x < 30, x < 32, x < 70], [5.0, 40.0, 12.0], 7.0)
+    rows = [([float(a), float(b)], float(y)) for a, b, y in zip(x, rng.integers(0, 9, 900), label, strict=True)]
+    schema = "x array<double>, y double"
+    train = spark.createDataFrame(rows[:700], schema)
+    test = spark.createDataFrame([(v, y, "kept") for v, y in rows[700:]], schema + ", note string")
+    found = []
+    for partitions in (1, 5):
+        out = boosting.boost_classes(train.repartition(partitions), test, "x", "y", rounds=6, depth=3)
+        found.append([(r.x, r.prediction) for r in out.collect()])
+        assert out.columns == ["x", "y", "note", "prediction"]
+        assert {p for _, p in found[-1]} <= {5.0, 7.0, 12.0, 40.0}
+        assert out.where("prediction = y").count() > 190
+    assert found[0] == found[1]
+    two = boosting.boost_classes(train.where("y in (5, 7)"), test.where("y in (5, 7)"), "x", "y", rounds=2, depth=1)
+    assert two.where("prediction <> y").isEmpty()
+    one = boosting.boost_classes(train.where("y = 5"), test, "x", "y")
+    assert {r.prediction for r in one.collect()} == {5.0}
+    assert {r.prediction for r in boosting.boost_classes(train.limit(0), test, "x", "y").collect()} == {None}
+    assert boosting.boost_classes(train, test.limit(0), "x", "y", rounds=1, depth=1).count() == 0
