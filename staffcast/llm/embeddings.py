@@ -4,13 +4,16 @@ Each table projects unit vectors at random onto a few blocks of eight numbers
 and decodes every block to the nearest point of the E8 lattice, the densest
 arrangement in eight dimensions.  Vectors with a small angle mostly share all
 their lattice points.  For the others a vector also probes the neighbouring cell
-of each block.  Candidates are confirmed by their exact cosine.
+of each block.  The more vectors there are, the more blocks make up a cell, and the
+more tables keep up the recall, so a vector has few chance companions at any size.
+Candidates are sifted by short codes and confirmed by their exact cosine.
 """
 
 from __future__ import annotations
 
+import math
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,17 +26,36 @@ from staffcast.llm.words import mix, random_words
 from staffcast.session import Stages
 
 COSINE = 0.95
-TABLES, BLOCKS = 16, 2
 # Width of the projections: a pair at the threshold differs by 0.4 cell widths in a block.
 SCALE = 0.45
+# How often two vectors share their point in a block, and their point or a neighbour:
+# measured for pairs at the threshold, and for unrelated ones.
+SHARED, SHARED_OR_NEAR = 0.48, 0.678
+CHANCE, CHANCE_OR_NEAR = 0.013, 0.027
+# The share of pairs at the threshold to be found, and chance companions of a vector at most.
+RECALL, COMPANIONS = 0.9995, 16
+# Signs of random projections, of which a pair at the threshold exceeds the limit once in a million.
+CODE_BITS, MOST_UNLIKE = 128, 30
 
-_FACTORS = random_words(8 * BLOCKS, seed=21).reshape(BLOCKS, 8) | np.uint64(1)
-_TABLE_KEYS = random_words(TABLES, seed=22)
+
+def _meeting(point: float, near: float, blocks: int) -> float:
+    """How often two vectors meet in a table: in all blocks, or all but one, where they are near."""
+    return point**blocks + blocks * point ** (blocks - 1) * (near - point)
+
+
+def table_layout(n_vectors: int) -> tuple[int, int]:
+    """Tables, and blocks of eight numbers in each, for so many vectors."""
+    blocks = 1
+    while True:
+        blocks += 1
+        tables = math.ceil(math.log(1 - RECALL) / math.log(1 - _meeting(SHARED, SHARED_OR_NEAR, blocks)))
+        if n_vectors * tables * _meeting(CHANCE, CHANCE_OR_NEAR, blocks) <= COMPANIONS:
+            return tables, blocks
 
 
 @lru_cache(maxsize=4)
-def _projections(size: int) -> np.ndarray:
-    return np.random.default_rng(size).normal(scale=SCALE, size=(size, TABLES * BLOCKS * 8))
+def _projections(size: int, columns: int) -> np.ndarray:
+    return np.random.default_rng([size, columns]).normal(scale=SCALE, size=(size, columns))
 
 
 def _nearest_even(x: np.ndarray) -> np.ndarray:
@@ -59,34 +81,36 @@ def nearest_lattice_points(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.where(closer, whole, half) * 2, np.where(closer, half, whole) * 2
 
 
-def _cells(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Home cell of each vector in each table, and the neighbouring cells to probe."""
+def _cells(vectors: np.ndarray, tables: int, blocks: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Home cell of each vector in each table, the neighbouring cells to probe, and its code."""
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    points = (unit @ _projections(vectors.shape[1])).reshape(len(vectors), TABLES, BLOCKS, 8)
+    points = (unit @ _projections(vectors.shape[1], tables * blocks * 8)).reshape(len(vectors), tables, blocks, 8)
+    factors = random_words(8 * blocks, seed=21).reshape(blocks, 8) | np.uint64(1)
     near, other = (
-        (p.astype(np.int64).view(np.uint64) * _FACTORS).sum(axis=-1, dtype=np.uint64)
+        (p.astype(np.int64).view(np.uint64) * factors).sum(axis=-1, dtype=np.uint64)
         for p in nearest_lattice_points(points)
     )
-    home = near.sum(axis=-1, dtype=np.uint64) + _TABLE_KEYS
+    home = near.sum(axis=-1, dtype=np.uint64) + random_words(tables, seed=22)
     probes = home[..., None] - near + other
-    return mix(home).view(np.int64), mix(probes).view(np.int64).reshape(len(vectors), -1)
-
-
-def _hash(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, 1024):
-            part = batch.slice(at, 1024)
-            vectors = [np.array(v, dtype=np.float64) for v in part.column("vector").to_pylist()]
-            cells: list = [None] * len(vectors)
-            for size in {len(v) for v in vectors}:
-                rows = [i for i, v in enumerate(vectors) if len(v) == size]
-                home, probes = _cells(np.array([vectors[i] for i in rows]))
-                for i, a, b in zip(rows, home, probes, strict=True):
-                    cells[i] = (a, b)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("node"), *(pa.array([c[k] for c in cells], pa.list_(pa.int64())) for k in (0, 1))],
-                names=["node", "home", "probes"],
-            )
+    code = np.packbits(unit @ _projections(vectors.shape[1], CODE_BITS) > 0, axis=1).view(np.int64)
+    return mix(home).view(np.int64), mix(probes).view(np.int64).reshape(len(vectors), -1), code
+
+
+def _hash(tables: int, blocks: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def hash_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                vectors = [np.array(v, dtype=np.float64) for v in part.column("vector").to_pylist()]
+                found: list = [None] * len(vectors)
+                for size in {len(v) for v in vectors}:
+                    rows = [i for i, v in enumerate(vectors) if len(v) == size]
+                    for i, *row in zip(rows, *_cells(np.array([vectors[i] for i in rows]), tables, blocks), strict=True):
+                        found[i] = row
+                columns = (pa.array(column, pa.list_(pa.int64())) for column in zip(*found, strict=True))
+                yield pa.RecordBatch.from_arrays([part.column("node"), *columns], names=["node", "home", "probes", "code"])
+
+    return hash_vectors
 
 
 def near_duplicate_vectors(embeddings: DataFrame) -> DataFrame:
@@ -115,13 +139,17 @@ def near_duplicate_vectors(embeddings: DataFrame) -> DataFrame:
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    cells = stages.write(
-        nodes.select("node", "vector").mapInArrow(_hash, "node long, home array<long>, probes array<long>")
-    )
+    hash_vectors = _hash(*table_layout(nodes.count()))
+    schema = "node long, home array<long>, probes array<long>, code array<long>"
+    cells = stages.write(nodes.select("node", "vector").mapInArrow(hash_vectors, schema))
     home = cells.select(F.col("node").alias("a"), F.explode("home").alias("cell"))
     probing = cells.select(F.col("node").alias("b"), F.explode(F.concat("home", "probes")).alias("cell"))
     pairs = home.join(probing, "cell").filter("a <> b")
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(cells.select(F.col("node").alias(side), F.col("code").alias(f"c{side}")), side)
+    unlike = " + ".join(f"bit_count(ca[{i}] ^ cb[{i}])" for i in range(CODE_BITS // 64))
+    likely = pairs = stages.write(pairs.filter(f"{unlike} <= {MOST_UNLIKE}").select("a", "b"))
     for side in ("a", "b"):
         length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
         unit = nodes.select(
@@ -152,7 +180,7 @@ def near_duplicate_vectors(embeddings: DataFrame) -> DataFrame:
         F.when(alone, F.col("vec_id")).otherwise(F.col("component_id")).alias("component_id"),
     )
     result = stages.write(found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
-    stages.drop(nodes, cells, links)
+    stages.drop(nodes, cells, likely, links)
     return result
 
 

@@ -1,6 +1,9 @@
 """Main text of pages and near-duplicate vectors, on small rows made up for the test."""
 
+import math
+
 import numpy as np
+import pytest
 
 from staffcast.llm import embeddings, html
 
@@ -49,3 +52,23 @@ def test_lattice_points_are_the_nearest():
     assert whole.all() and ((near.sum(1) / 2) % 2 == 0).all()
     distance = ((x - near / 2) ** 2).sum(1)
     assert (distance <= 1 + 1e-9).all() and (distance <= ((x - other / 2) ** 2).sum(1) + 1e-9).all()
+
+
+@pytest.mark.parametrize("size", [16, 256])
+def test_recall_at_the_threshold(spark, size):
+    """Pairs of cosine 0.951 among unrelated vectors, laid out as for many more of them."""
+    rng = np.random.default_rng(size)
+    one = rng.normal(size=(3000, size))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    off = rng.normal(size=one.shape)
+    off -= (off * one).sum(axis=1, keepdims=True) * one
+    two = 0.951 * one + math.sqrt(1 - 0.951**2) * off / np.linalg.norm(off, axis=1, keepdims=True)
+    for n_vectors in (6000, 10**6):
+        tables, blocks = embeddings.table_layout(n_vectors)
+        (home, probes, code), (home_2, probes_2, code_2) = (embeddings._cells(v, tables, blocks) for v in (one, two))
+        meet = [
+            not {*a, *b}.isdisjoint(c) or not {*a}.isdisjoint([*c, *d])
+            for a, b, c, d in zip(home.tolist(), probes.tolist(), home_2.tolist(), probes_2.tolist(), strict=True)
+        ]
+        alike = np.bitwise_count(code ^ code_2).sum(axis=1) <= embeddings.MOST_UNLIKE
+        assert (np.array(meet) & alike).mean() >= 0.99
