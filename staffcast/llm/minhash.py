@@ -8,15 +8,17 @@ pairs, full sets confirm the others, and connected components form the groups.
 Buckets can be huge (a template, a page copied with small changes), so their
 members are never paired with each other outright.  Each bucket first compares
 its members with one pivot, and a second time with a pivot from the largest
-group found so far.  Only members still outside that group are then compared
-with the whole bucket, so no link that could join two groups is missed.
+group found so far.  Members still outside that group meet the others by their
+rarest shingles: near copies always share one of the rarest quarter, while texts
+that have only a template in common do not.  So no link that could join two
+groups is missed.
 """
 
 from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,8 @@ SIMILARITY_PERCENT = 75
 # 32 bands of 4 minima: a pair of similarity 0.75 shares no band once in 190,000.
 BANDS, ROWS = 32, 4
 HASHES = BANDS * ROWS
+# Shingles are counted in this many slots, to tell rare ones from common ones.
+SLOTS = 1 << 20
 # Minima are kept to 4 bits, 16 to a 64-bit integer, to estimate similarity.
 LANES = 16
 
@@ -224,7 +228,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links = _Links(nodes.select("node", "signature"), shingles, stages)
     links.add(members.filter("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")))
     links.add(_second_pivots(links.label(members.filter("size > 2"))))
-    links.add(_strays(links.label(members.filter("size > 2")), links))
+    links.add(_strays(links.label(members.filter("size > 2")), shingles, stages))
 
     grouped = links.label(nodes.select("node", "first_id", *same_set))
     least = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
@@ -259,15 +263,64 @@ def _second_pivots(members: DataFrame) -> DataFrame:
     return outside.select(F.col("node").alias("a"), F.col("new_pivot").alias("b"))
 
 
-def _strays(members: DataFrame, links: _Links) -> DataFrame:
-    """Pair what is outside a bucket's largest group with all other groups there."""
-    signed = members.join(_largest_groups(members), "bucket").join(links._signatures, "node")
-    stray = signed.filter("group <> main").select(
-        "bucket", F.col("node").alias("a"), F.col("group").alias("ga"), F.col("signature").alias("sa")
-    )
-    other = signed.select("bucket", F.col("node").alias("b"), F.col("group").alias("gb"), F.col("signature").alias("sb"))
-    likely = F.expr(f"ga <> gb and {_unlike('sa', 'sb')} <= {_most_unlike()}")
-    return stray.join(other, "bucket").filter(likely).select("a", "b")
+def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles of a task's sets fall into each slot."""
+    counts = np.zeros(SLOTS, dtype=np.int64)
+    for batch in batches:
+        slots = batch.column("shingles").flatten().to_numpy() & (SLOTS - 1)
+        counts += np.bincount(slots, minlength=SLOTS)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["slot", "n"])
+
+
+def _rarest(counts: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The shingles of each set that a near copy must share one of, rarest first.
+
+    Two sets above the threshold differ in less than a quarter of either, so whatever
+    the order of shingles, they share one of the first quarter.
+    """
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                keys = []
+                for row in part.column("shingles"):
+                    shingles = row.values.to_numpy()
+                    order = np.lexsort((shingles, counts[shingles & (SLOTS - 1)]))
+                    keys.append(shingles[order[: len(order) - -(-len(order) * SIMILARITY_PERCENT // 100) + 1]])
+                sizes = [len(k) for k in keys]
+                rows = pa.array(np.repeat(np.arange(len(keys)), sizes))
+                place = np.concatenate([np.arange(n) for n in sizes])
+                yield pa.RecordBatch.from_arrays(
+                    [*part.drop_columns("shingles").take(rows).columns, pa.array(np.concatenate(keys)), pa.array(place)],
+                    names=["node", "group", "stray", "size", "shingle", "place"],
+                )
+
+    return pick
+
+
+def _strays(members: DataFrame, shingles: DataFrame, stages: Stages) -> DataFrame:
+    """Pair what is outside a bucket's largest group with all likely members of other groups.
+
+    Sets that first meet late in the order of shingles have too few left to be near copies.
+    """
+    stray = F.max(F.col("group") != F.col("main")).alias("stray")
+    mixed = members.join(_largest_groups(members), "bucket").groupBy("node", "group").agg(stray)
+    sets = stages.write(mixed.join(shingles, "node").select("node", "group", "stray", F.size("shingles").alias("size"), "shingles"))
+    found = sets.select("shingles").mapInArrow(_count_slots, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(SLOTS, dtype=np.int64)
+    counts[found["slot"]] = found["n"]
+    keys = stages.write(sets.mapInArrow(_rarest(counts), "node long, group long, stray boolean, size int, shingle long, place long"))
+    one = keys.filter("stray").select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("node", "group", "size", "place")))
+    other = keys.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("node", "group", "size", "place", "stray")))
+    left = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
+    enough = left * (100 + SIMILARITY_PERCENT) >= (F.col("size_a") + F.col("size_b")) * SIMILARITY_PERCENT
+    once = ~F.col("stray_b") | (F.col("node_a") < F.col("node_b"))
+    pairs = one.join(other, "shingle").filter(enough & once & (F.col("group_a") != F.col("group_b")))
+    pairs = stages.write(pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
+    stages.drop(sets, keys)
+    return pairs
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
