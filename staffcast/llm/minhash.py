@@ -22,10 +22,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffcast.llm.components import connected_components
+from staffcast.llm.rows import pack, unpack
 from staffcast.llm.words import NOT_SPACE, find_words, hash_words, mix, random_words, text_blocks
 from staffcast.operators.joins import bounded_broadcast
 from staffcast.session import Stages
@@ -96,7 +97,7 @@ def _set_keys(sets: list[np.ndarray]) -> list[pa.Array]:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["doc_id", "k1", "k2", "n_shingles", "signature", "bands"]
+    names = ["doc_id", "text_key", "k1", "k2", "n_shingles", "signature", "bands"]
     lanes = np.uint64(4) * np.arange(LANES, dtype=np.uint64)
     of_band = random_words(BANDS, seed=7)
     for batch in batches:
@@ -111,6 +112,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id").cast(pa.int64()),
+                batch.column("text_key"),
                 *_set_keys(sets),
                 _list_column(signatures, HASHES // LANES),
                 _list_column(bands),
@@ -181,13 +183,19 @@ class _Links:
         return joined.withColumn("group", F.coalesce("component", "node")).drop("component")
 
 
+def text_key(text: str) -> Column:
+    """Two hashes that name a text."""
+    return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Group near copies among ``docs`` (columns ``doc_id`` and ``text``).
 
     Returns one row per row of ``docs``: ``doc_id``, ``n_shingles`` (size of
     its shingle set), ``component_id`` (the smallest ``doc_id`` of the group)
-    and ``kept`` (whether ``doc_id`` is that one).  Other columns of ``docs``
-    are ignored.
+    and ``kept`` (whether ``doc_id`` is that one).  Where ids repeat or are null,
+    ``group_key`` (null for a text without words) still tells groups apart, and
+    ``text_key`` texts.  Other columns of ``docs`` are ignored.
 
     Words are split at ASCII white space and A-Z count as a-z.  A text of one
     to four words is a single shingle; an empty, blank or null text has none
@@ -198,9 +206,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     stages = Stages(docs.sparkSession, "near-duplicates")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     key = "k1 long, k2 long, n_shingles long"
-    sketches = stages.write(
-        docs.mapInArrow(_sketch, f"doc_id long, {key}, signature array<long>, bands array<long>")
-    )
+    schema = f"doc_id long, text_key struct<a:long,b:long>, {key}, signature array<long>, bands array<long>"
+    sketches = stages.write(docs.withColumn("text_key", text_key("text")).mapInArrow(_sketch, schema))
     same_set = ["k1", "k2", "n_shingles"]
     # One node for each distinct set. Its number is fixed once the table is written.
     nodes = stages.write(
@@ -232,12 +239,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     grouped = links.label(nodes.select("node", "first_id", *same_set))
     least = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    named = grouped.join(least, "group").select(*same_set, "component_id")
-    result = sketches.select("doc_id", *same_set).join(named, same_set, "left")
+    named = grouped.join(least, "group").select(*same_set, "component_id", F.col("group").alias("group_key"))
+    result = sketches.select("doc_id", "text_key", *same_set).join(named, same_set, "left")
     component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
     result = stages.write(
-        result.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
-            "kept", F.col("doc_id").eqNullSafe(F.col("component_id"))
+        result.select(
+            "doc_id", "n_shingles", component.alias("component_id"),
+            F.col("doc_id").eqNullSafe(component).alias("kept"), "group_key", "text_key",
         )
     )
     stages.drop(sketches, nodes, members, crowd, shingles)
@@ -323,6 +331,26 @@ def _strays(members: DataFrame, shingles: DataFrame, stages: Stages) -> DataFram
     return pairs
 
 
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each group of near copies, all columns unchanged.
+
+    That with the smallest ``doc_id`` stays; of equal ids any one text, of equal texts
+    with equal ids any one row.  Rows without an id stay only if no other can.
+    """
+    identity = ["doc_id", "text_key"]
+    rows = near_duplicate_groups(docs).groupBy("group_key", *identity).agg(F.count("*").alias("copies"))
+    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), *identity, "copies")).alias("first")
+    grouped = rows.filter("group_key is not null").groupBy("group_key").agg(first).select("first.*").drop("no_id")
+    kept = grouped.unionByName(rows.filter("group_key is null").select(*identity, "copies"))
+    kept = bounded_broadcast(kept.select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_text"), "copies"))
+    keyed = pack(docs).withColumns({"doc_id": F.col("document.doc_id").cast("long"), "text_key": text_key("text")})
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_key") == F.col("kept_text"))
+    found = keyed.join(kept, same)
+    once = found.filter("copies = 1").unionByName(found.filter("copies > 1").dropDuplicates(identity))
+    return unpack(once, docs.columns)
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all ``documents``."""
-    return near_duplicate_groups(spark.read.parquet(os.path.join(data_dir, "documents.parquet")))
+    groups = near_duplicate_groups(spark.read.parquet(os.path.join(data_dir, "documents.parquet")))
+    return groups.drop("group_key", "text_key")

@@ -19,6 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffcast.llm.rows import pack, unpack
 from staffcast.session import Stages
 
 # Formats by kind, in the order in which spans of equal start are listed. Possessive
@@ -190,12 +191,12 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
             F.when(covered, done["out"]).otherwise(F.concat(done["out"], gap, mark)).alias("out"),
         )
 
-    found = find_personal_data(docs).withColumn("spans", F.array_sort(F.concat("base", "added")))
+    found = find_personal_data(pack(docs)).withColumn("spans", F.array_sort(F.concat("base", "added")))
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     done = F.aggregate("spans", start, replace)
     rest = F.substring(F.col("text"), done["at"] + 1, F.length("text"))
     clean = F.when(F.size("spans") > 0, F.concat(done["out"], rest)).otherwise(F.col("text"))
-    return found.withColumn("text", clean).select(*docs.columns)
+    return unpack(found.select("document", clean.alias("text")), docs.columns)
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
