@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from staffcast.llm.bpe import encode_documents, read_vocabulary
 from staffcast.llm.decontamination import find_leaks
 from staffcast.llm.language import UNKNOWN, predict, train
-from staffcast.llm.minhash import near_duplicate_groups
+from staffcast.llm.minhash import drop_near_duplicates
 from staffcast.llm.personal_data import redact_personal_data
+from staffcast.llm.rows import pack, unpack
 from staffcast.session import Stages
 
 
@@ -26,27 +27,20 @@ def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     Documents without letters, and all if none has a language to learn from, count
     as unknown.  A language that a document came with stays.
     """
-    found = predict(docs, train(docs)).filter(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    found = predict(pack(docs), train(docs)).filter(F.col("lang_pred") != UNKNOWN)
+    lang = F.coalesce("document.lang", "lang_pred")
+    return unpack(found.withColumn("document", F.col("document").withField("lang", lang)), docs.columns)
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies: that with the smallest id.
-
-    Rows that share their id are one document if their texts are equal, too.
-    """
-    groups = near_duplicate_groups(docs)
-    kept = groups.filter("kept").groupBy("doc_id").agg(F.count("*").alias("rows"))
-    found = docs.join(kept.withColumnRenamed("doc_id", "kept_id"), F.col("doc_id").eqNullSafe(F.col("kept_id")))
-    single = found.filter("rows = 1").select(*docs.columns)
-    repeated = found.filter("rows > 1").select(*docs.columns).withColumn("text_key", F.xxhash64("text"))
-    return single.unionByName(repeated.dropDuplicates(["doc_id", "text_key"]).drop("text_key"))
+def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each group of near copies: that with the smallest id."""
+    return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that repeat an item of ``benchmark``."""
     benchmark = spark.read.parquet(os.path.join(data_dir, "benchmark.parquet"))
-    return find_leaks(docs, benchmark).filter(F.size("leaks") == 0).select(*docs.columns)
+    return unpack(find_leaks(pack(docs), benchmark).filter(F.size("leaks") == 0), docs.columns)
 
 
 def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -62,7 +56,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 STAGES = [
     ("language", identify_languages),
-    ("near_duplicates", drop_near_duplicates),
+    ("near_duplicates", drop_copies),
     ("decontamination", drop_benchmark_leaks),
     ("personal_data", redact),
     ("tokens", tokenize),
