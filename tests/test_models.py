@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from staffcast.operators import boosting, features, forest, knn, linear, mllib_models
+from staffcast.operators import boosting, features, forest, knn, linear, mllib_models, small_trees
 from staffcast.plans import leaderboard, sales_models, staffing
 
 
@@ -161,16 +161,20 @@ def test_extra_trees_within_range_and_trees_differ(spark):
         assert r["prediction_ft"] == pytest.approx(r["ft"]) and r["prediction_pt"] == pytest.approx(r["pt"])
 
 
-def test_extra_trees_split_over_the_cluster_and_in_tasks_agree(spark):
-    x = np.arange(400, dtype=float)
-    train = spark.createDataFrame(pd.DataFrame({"a": x, "b": x % 7, "ft": np.where(x < 200, 10, 50), "pt": x // 100}))
-    test = spark.createDataFrame(pd.DataFrame({"a": [20.2, 150.1, 250.3, 390.4], "b": [1.0] * 4}))
-    by_limit = []
-    for limit in (100_000, 150):
-        out = forest.extra_trees(train, test, ["a", "b"], ["ft", "pt"], n_trees=8, rows_in_task=limit)
-        by_limit.append([(r["prediction_ft"], r["prediction_pt"]) for r in out.orderBy("a").collect()])
-    for predictions in by_limit:
-        assert np.allclose(predictions, [(10, 0), (10, 1), (50, 2), (50, 3)], atol=3)
+def test_extra_trees_are_the_same_however_they_are_grown(spark):
+    rng = np.random.default_rng(8)
+    a, b = np.round(rng.uniform(0, 50, 400), 1), rng.integers(0, 7, 400)
+    rows = pd.DataFrame({"a": a, "b": b.astype(float), "c": 3.0, "ft": np.floor(a / 5), "pt": b + rng.integers(0, 9, 400)})
+    train, test = spark.createDataFrame(rows[:360]), spark.createDataFrame(rows[360:])
+    found = []
+    for in_task, at_once in ((100_000, 10**8), (120, 10**8), (100_000, 1), (40, 1200)):
+        out = forest.extra_trees(train, test, ["a", "b", "c"], ["ft", "pt"], n_trees=5, rows_in_task=in_task, copies_at_once=at_once)
+        found.append(sorted((r["a"], r["b"], r["prediction_ft"], r["prediction_pt"]) for r in out.collect()))
+        assert len(found[-1]) == 40
+        assert np.allclose(found[-1], found[0], rtol=1e-12)
+    assert spark.range(1).select(F.xxhash64(F.lit(-7).cast("long"), F.lit(3).cast("long"))).first()[0] == int(
+        small_trees.hash_pair(np.array([-7]), np.array([3])).view(np.int64)[0]
+    )
 
 
 def test_best_model_per_store(spark):
