@@ -193,9 +193,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     Returns one row per row of ``docs``: ``doc_id``, ``n_shingles`` (size of
     its shingle set), ``component_id`` (the smallest ``doc_id`` of the group)
-    and ``kept`` (whether ``doc_id`` is that one).  Where ids repeat or are null,
-    ``group_key`` (null for a text without words) still tells groups apart, and
-    ``text_key`` texts.  Other columns of ``docs`` are ignored.
+    and ``kept`` (whether ``doc_id`` is that one).  Other columns of ``docs``
+    are ignored.
 
     Words are split at ASCII white space and A-Z count as a-z.  A text of one
     to four words is a single shingle; an empty, blank or null text has none
@@ -203,6 +202,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     their ids; a null id never names a group unless all its members lack one,
     and is never ``kept`` otherwise.
     """
+    return _keyed_groups(docs).drop("group_key", "text_key")
+
+
+def _keyed_groups(docs: DataFrame) -> DataFrame:
+    """The rows of ``near_duplicate_groups`` with two more columns for repeated and null ids:
+    ``group_key`` tells groups apart (null for a text without words), ``text_key`` texts."""
     stages = Stages(docs.sparkSession, "near-duplicates")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     key = "k1 long, k2 long, n_shingles long"
@@ -338,7 +343,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     with equal ids any one row.  Rows without an id stay only if no other can.
     """
     identity = ["doc_id", "text_key"]
-    rows = near_duplicate_groups(docs).groupBy("group_key", *identity).agg(F.count("*").alias("copies"))
+    rows = _keyed_groups(docs).groupBy("group_key", *identity).agg(F.count("*").alias("copies"))
     first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), *identity, "copies")).alias("first")
     grouped = rows.filter("group_key is not null").groupBy("group_key").agg(first).select("first.*").drop("no_id")
     kept = grouped.unionByName(rows.filter("group_key is null").select(*identity, "copies"))
@@ -352,5 +357,4 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all ``documents``."""
-    groups = near_duplicate_groups(spark.read.parquet(os.path.join(data_dir, "documents.parquet")))
-    return groups.drop("group_key", "text_key")
+    return near_duplicate_groups(spark.read.parquet(os.path.join(data_dir, "documents.parquet")))

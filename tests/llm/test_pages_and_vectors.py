@@ -70,5 +70,5 @@ def test_recall_at_the_threshold(spark, size):
             not {*a, *b}.isdisjoint(c) or not {*a}.isdisjoint([*c, *d])
             for a, b, c, d in zip(home.tolist(), probes.tolist(), home_2.tolist(), probes_2.tolist(), strict=True)
         ]
-        alike = np.bitwise_count(code ^ code_2).sum(axis=1) <= embeddings.MOST_UNLIKE
+        alike = np.bitwise_count((code ^ code_2).view(np.uint64)).sum(axis=1) <= embeddings.MOST_UNLIKE
         assert (np.array(meet) & alike).mean() >= 0.99
