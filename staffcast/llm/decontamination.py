@@ -1,14 +1,16 @@
 """Documents that repeat items of a benchmark, exactly or with small edits.
 
-The CGK embedding walks through a sequence of words and writes down the word it
-stands on at each step; a random bit of that word and step decides whether it
-moves on.  Two sequences that differ by few edits write nearly the same, because
-their walks fall back into step.  So edit distance becomes Hamming distance, and
-equality at a few random steps, tried repeatedly, finds near copies.
-
-Walks start at words that are the least of their neighbourhood by hash, in items
-and documents alike, so a passage is seen from several places wherever it stands.
-Candidates are confirmed by the exact edit distance of the whole item.
+The CGK embedding walks through a text letter by letter and writes down the letter
+it stands on at each step; a random bit of that letter and step decides whether it
+moves on.  Two texts that differ by few edits write nearly the same, because their
+walks fall back into step.  So edit distance becomes Hamming distance, and equality
+at randomly sampled steps finds near copies.
+
+Items have a walk from each of their letters, documents from every few letters, so a
+passage gets many tries wherever it stands.  Each table repeats this with other
+random bits.  Tables are added until damaged copies of the items are found as often
+as the target recall asks.  Candidates are confirmed by the exact edit distance of
+the whole item.
 
 Exact copies do not depend on walks: the first words of each item are looked up
 at every word of a document.
@@ -30,70 +32,93 @@ from staffcast.llm.words import ALPHANUMERIC, find_words, hash_words, random_wor
 
 # Edits, in percent of an item's characters, up to which a passage repeats it.
 EDIT_PERCENT = 15
+# Share of copies with that many edits that the walks must find, and the most tables
+# for it: a benchmark of very short items may not reach it.
+TARGET_RECALL, MOST_TABLES = 0.95, 12
+# Items whose damaged copies measure the recall.
+MEASURED_ITEMS = 500
 # Items of fewer words must occur word for word, as near ones occur by chance.
 LEAST_WORDS = 8
 # One or two words occur in any text and are never reported.
 LEAST_EXACT_WORDS = 3
-# A walk starts at least once in so many words.
+# Documents start a walk at every so many letters.
 STRIDE = 4
-# Walks have as many steps as the window has words. A walk from an item takes the longest window
-# that fits between its start and the end of the item.
-WINDOWS = (8, 16, 32)
-# Tables of sampled steps for each window, and steps in each.
-TABLES, SAMPLES = 8, 6
-# An edit destroys up to this many of the character sequences of this length.
+# Three of five steps of a walk are sampled. Walks grow with the letters of all items, so
+# that chance matches stay as rare: so many steps, and one more per doubling.
+LEAST_STEPS = 22
+# An edit destroys up to this many of the letter sequences of this length.
 GRAM = 4
+GRAM_CODES = 1 << 14
+# Candidates whose places differ by less are confirmed together.
+NEARBY = 32
 # Items searched for in one pass over the documents.
-ITEMS_AT_ONCE = 20_000
+ITEMS_AT_ONCE = 5_000
+# Candidates handled together, which bounds memory.
+CANDIDATES_AT_ONCE = 4_096
 
-_BITS = random_words(max(WINDOWS), seed=11) | np.uint64(1)
-_KEYS = random_words(len(WINDOWS) * TABLES, seed=12)
 _PLACES = random_words(LEAST_WORDS, seed=15) | np.uint64(1)
-_FILTER_BITS = 20
-
-
-def _sampled_steps() -> dict[int, list[tuple[int, int, np.uint64]]]:
-    """For each step: the windows and tables that sample it, with a factor."""
-    chosen: dict[int, list[tuple[int, int, np.uint64]]] = {}
-    rng = np.random.default_rng(13)
-    factors = iter(random_words(len(WINDOWS) * TABLES * SAMPLES, seed=14) | np.uint64(1))
-    for window, steps in enumerate(WINDOWS):
-        for table in range(TABLES):
-            for step in sorted(rng.choice(steps, size=min(SAMPLES, steps), replace=False).tolist()):
-                chosen.setdefault(step, []).append((window, table, next(factors)))
-    return chosen
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[0x41:0x5B] += 0x20
 
 
-_SAMPLED = _sampled_steps()
+def _ranges(first: np.ndarray, counts: np.ndarray, step: int = 1) -> np.ndarray:
+    """``first[i]``, ``first[i] + step``, ... with ``counts[i]`` numbers for each i."""
+    before = np.cumsum(counts) - counts
+    return np.repeat(first - before * step, counts) + np.arange(int(counts.sum())) * step
 
 
-def _starts(words: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Words that are the least of some ``STRIDE`` neighbouring words of a row."""
-    row_end = np.repeat(first[1:], np.diff(first))
-    n = len(words)
-    least = np.arange(n)
-    for i in range(1, STRIDE):
-        other = np.minimum(np.arange(n) + i, row_end - 1)
-        least = np.where(words[other] < words[least], other, least)
-    chosen = np.zeros(n, dtype=bool)
-    chosen[least] = True
-    return np.flatnonzero(chosen)
+def _letters(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lower-case letters and digits of each row with a zero after it, the byte that
+    each came from, and where rows begin among them.
 
-
-def _walk(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Keys of all tables for walks from ``starts``, one row per window and table.
-
-    ``ends`` is where the row of each start ends; beyond it a walk reads zeros.
+    A letter outside ASCII counts once: its last byte stands for it.
     """
-    keys = np.repeat(_KEYS[:, None], len(starts), axis=1)
-    at = starts.copy()
-    padded = np.append(words, np.uint64(0))
-    for step in range(max(WINDOWS)):
-        here = padded[np.where(at < ends, at, len(words))]
-        for window, table, factor in _SAMPLED.get(step, ()):
-            keys[window * TABLES + table] += (here ^ (here >> np.uint64(29))) * factor
-        at += (here * _BITS[step] >> np.uint64(63)).astype(np.int64)
-    return keys
+    last = ALPHANUMERIC[raw]
+    last[:-1] &= (raw[1:] & 0xC0) != 0x80
+    source = np.flatnonzero(last)
+    ends = np.searchsorted(source, offsets[1:])
+    letters = np.insert(_LOWER[raw[source]], ends, 0)
+    first = np.concatenate([[0], ends + np.arange(1, len(offsets))])
+    return letters, np.insert(source, ends, offsets[1:]), first
+
+
+class Walks:
+    """One table: random bits that move walks on, and the steps that it samples."""
+
+    def __init__(self, steps: int, seed: int):
+        self.values = random_words(steps * 256, seed=1000 + seed).reshape(steps, 256)
+        self.values[:, 0] >>= np.uint64(1)  # a walk stays at the end of its row
+        self.sampled = set(np.random.default_rng(seed).choice(steps, size=steps * 3 // 5, replace=False).tolist())
+
+    def keys(self, letters: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The key of the walk from each start, and whether it stayed within the row."""
+        at = starts.copy()
+        keys = np.zeros(len(starts), dtype=np.uint64)
+        for step, values in enumerate(self.values):
+            value = values[letters[at]]
+            if step in self.sampled:
+                keys += value
+            at += (value >> np.uint64(63)).astype(np.int64)
+        return keys, letters[at] != 0
+
+
+class Places:
+    """Numbers filed under 64-bit keys, looked up for many keys at once."""
+
+    def __init__(self, keys: np.ndarray, numbers: np.ndarray):
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.numbers = keys[order], numbers[order].astype(np.int32)
+        # Most keys of a document are not here; one bit of a table settles that.
+        self.shift = np.uint64(64 - max(16, (16 * len(keys)).bit_length()))
+        self.seen = np.zeros(1 << (64 - int(self.shift)), dtype=bool)
+        self.seen[self.keys >> self.shift] = True
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each index of ``keys`` beside each number filed under its key."""
+        hits = np.flatnonzero(self.seen[keys >> self.shift])
+        low = np.searchsorted(self.keys, keys[hits], side="left")
+        counts = np.searchsorted(self.keys, keys[hits], side="right") - low
+        return np.repeat(hits, counts), self.numbers[_ranges(low, counts)]
 
 
 def _runs(words: np.ndarray) -> Iterator[np.ndarray]:
@@ -104,112 +129,167 @@ def _runs(words: np.ndarray) -> Iterator[np.ndarray]:
         yield keys
 
 
+def _grams(letters: np.ndarray) -> np.ndarray:
+    """A code below ``GRAM_CODES`` for the ``GRAM`` letters from each letter on."""
+    padded = np.append(letters, np.zeros(GRAM - 1, dtype=np.uint8)).astype(np.uint32)
+    codes = np.zeros(len(letters), dtype=np.uint32)
+    for i in range(GRAM):
+        codes = codes * np.uint32(0x01000193) + padded[i : i + len(letters)]
+    return (codes * np.uint32(0x9E3779B1)) >> np.uint32(32 - (GRAM_CODES - 1).bit_length())
+
+
 def _normal(text: str) -> str:
     """Lower-case words of ``text``, separated by single spaces."""
     raw = np.frombuffer(text.encode("utf-8"), dtype=np.uint8)
-    return np.where(ALPHANUMERIC[raw], raw, 0x20).astype(np.uint8).tobytes().decode("utf-8", "ignore").lower()
+    spaced = np.where(ALPHANUMERIC[raw], raw, 0x20).astype(np.uint8).tobytes().decode("utf-8", "ignore")
+    return " ".join(spaced.lower().split())
 
 
 def edit_distance_within(item: str, passage: str) -> int:
-    """Least edits that turn ``item`` into some part of ``passage``."""
-    a = np.frombuffer(item.encode("utf-32-le"), dtype="<u4")
-    b = np.frombuffer(passage.encode("utf-32-le"), dtype="<u4")
-    place = np.arange(len(b) + 1)
-    row = np.zeros(len(b) + 1, dtype=np.int64)
-    for i, letter in enumerate(a, 1):
-        new = row + 1
-        np.minimum(new[1:], row[:-1] + (b != letter), out=new[1:])
-        new[0] = i
-        row = np.minimum.accumulate(new - place) + place
-    return int(row.min())
+    """Least edits that turn ``item`` into some part of ``passage``.
+
+    One column of the table of distances is two numbers with a bit for each letter
+    of ``item``: where the distance grows by one, and where it falls.
+    """
+    if not item:
+        return 0
+    places: dict[str, int] = {}
+    for i, letter in enumerate(item):
+        places[letter] = places.get(letter, 0) | 1 << i
+    every, last = (1 << len(item)) - 1, 1 << (len(item) - 1)
+    grows, falls = every, 0
+    least = edits = len(item)
+    for letter in passage:
+        same = places.get(letter, 0)
+        level = (((same & grows) + grows) ^ grows) | same
+        right_grows = falls | (every & ~(level | grows))
+        right_falls = grows & level
+        edits += bool(right_grows & last) - bool(right_falls & last)
+        least = min(least, edits)
+        right_grows = right_grows << 1 & every
+        right_falls = right_falls << 1 & every
+        grows = right_falls | (every & ~(same | falls | right_grows))
+        falls = right_grows & (same | falls)
+    return least
+
+
+def _damage(letters: np.ndarray, edits: int, rng: np.random.Generator) -> np.ndarray:
+    """``letters`` with so many letters replaced, inserted or deleted."""
+    damaged = letters.tolist()
+    for kind, place, letter in zip(
+        rng.integers(3, size=edits), rng.random(edits), rng.integers(0x61, 0x7B, size=edits), strict=True
+    ):
+        at = int(place * len(damaged))
+        damaged[at : at + (kind != 1)] = [int(letter)] if kind != 2 else []
+    return np.array([*damaged, 0], dtype=np.uint8)
 
 
 class Items:
     """Benchmark items with the keys of their walks."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.ids, self.texts, self.words = [], [], []
-        keys, owners = [], []
+        self.ids, self.texts, self.words, letters, runs = [], [], [], [], []
         for item_id, text in items:
             raw = np.frombuffer(text.encode("utf-8"), dtype=np.uint8)
-            starts, ends = find_words(raw, np.array([0, len(raw)]), ALPHANUMERIC)
-            words = hash_words(raw, starts, ends)
+            bounds = np.array([0, len(raw)])
+            words = hash_words(raw, *find_words(raw, bounds, ALPHANUMERIC))
             if len(words) < LEAST_EXACT_WORDS:
                 continue
             *_, run = islice(_runs(words), len(words))
-            keys.append(run[0])
-            owners.append((len(self.ids), 0))
-            # Words before a passage can make any of its first words a start.
-            at = np.union1d(_starts(words, np.array([0, len(words)])), np.arange(STRIDE - 1))
-            walks = _walk(words, at, np.full(len(at), len(words)))
-            for column, start in enumerate(at.tolist()):
-                fitting = [w for w, n in enumerate(WINDOWS) if n <= len(words) - start]
-                for table in range(TABLES) if fitting else ():
-                    keys.append(walks[fitting[-1] * TABLES + table, column])
-                    owners.append((len(self.ids), start))
+            runs.append(run[0])
             self.ids.append(item_id)
-            self.texts.append(" ".join(_normal(text).split()))
+            self.texts.append(_normal(text))
             self.words.append(words)
-        order = np.argsort(np.array(keys, dtype=np.uint64), kind="stable")
-        self.keys = np.array(keys, dtype=np.uint64)[order]
-        self.owners = np.array(owners, dtype=np.int64).reshape(-1, 2)[order]
-        # Most walks match no item; one bit of a small table settles that.
-        self.seen = np.zeros(1 << _FILTER_BITS, dtype=bool)
-        self.seen[self.keys >> np.uint64(64 - _FILTER_BITS)] = True
-
-    def find(self, keys: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Column of ``keys``, item, and start within the item of each equal key."""
-        for row in keys:
-            hits = np.flatnonzero(self.seen[row >> np.uint64(64 - _FILTER_BITS)])
-            low = np.searchsorted(self.keys, row[hits], side="left")
-            high = np.searchsorted(self.keys, row[hits], side="right")
-            for column, a, b in zip(hits[high > low].tolist(), low[high > low], high[high > low], strict=True):
-                for item, start in self.owners[a:b].tolist():
-                    yield column, item, start
+            letters.append(_letters(raw, bounds)[0] if len(words) >= LEAST_WORDS else np.zeros(1, dtype=np.uint8))
+        self.runs = Places(np.array(runs, dtype=np.uint64), np.arange(len(runs)))
+        self.most = np.array([EDIT_PERCENT * len(text) // 100 for text in self.texts], dtype=np.int64)
+        self.sizes = np.array([len(x) - 1 for x in letters], dtype=np.int64)
+        self.first = np.concatenate([[0], np.cumsum(self.sizes + 1)])
+        # Grams of an item that stay whole whatever edits it allows.
+        self.whole_grams = self.sizes - GRAM + 1 - self.most * GRAM
+        self.grams = np.zeros((len(letters), GRAM_CODES // 8), dtype=np.uint8)
+        for grams, own in zip(self.grams, letters, strict=True):
+            codes = _grams(own)
+            np.bitwise_or.at(grams, codes >> 3, (1 << (codes & 7)).astype(np.uint8))
+        self.tables: list[tuple[Walks, Places]] = []
+        self._add_tables(letters)
+
+    def _add_tables(self, letters: list[np.ndarray]) -> None:
+        """Add tables until enough damaged copies of the items are found."""
+        near = np.flatnonzero(self.sizes)
+        if not len(near):
+            return
+        joined = np.concatenate(letters)
+        steps = LEAST_STEPS + len(joined).bit_length()
+        rng = np.random.default_rng(17)
+        missed = [
+            (item, _damage(letters[item][:-1], int(self.most[item]), rng))
+            for item in near[:: -(-len(near) // MEASURED_ITEMS)].tolist()
+        ]
+        allowed = (1 - TARGET_RECALL) * len(missed)
+        while len(self.tables) < MOST_TABLES and (not self.tables or len(missed) > allowed):
+            walks = Walks(steps, seed=len(self.tables))
+            starts = np.flatnonzero(joined)
+            keys, inside = walks.keys(joined, starts)
+            places = Places(keys[inside], starts[inside])
+            self.tables.append((walks, places))
+            still = []
+            for item, copy in missed:
+                _, found = places.find(walks.keys(copy, np.arange(0, len(copy), STRIDE))[0])
+                if not np.any((found >= self.first[item]) & (found < self.first[item + 1])):
+                    still.append((item, copy))
+            missed = still
 
     def matches(self, column: pa.Array) -> Iterator[dict[int, int]]:
         """For each text, the items that it repeats and the edits between them."""
         for _, raw, offsets in text_blocks(column):
-            starts, ends = find_words(raw, offsets, ALPHANUMERIC)
-            words = hash_words(raw, starts, ends)
-            first = np.searchsorted(starts, offsets)
             found: list[dict[int, int]] = [{} for _ in offsets[1:]]
-            at = _starts(words, first)
+            self._find_copies(raw, offsets, found)
+            self._find_near_copies(raw, offsets, found)
+            yield from found
+
+    def _find_copies(self, raw: np.ndarray, offsets: np.ndarray, found: list[dict[int, int]]) -> None:
+        starts, ends = find_words(raw, offsets, ALPHANUMERIC)
+        words = hash_words(raw, starts, ends)
+        first = np.searchsorted(starts, offsets)
+        for run in islice(_runs(words), LEAST_EXACT_WORDS - 1, None):
+            at, items = self.runs.find(run)
             rows = np.searchsorted(first, at, side="right") - 1
-            candidates = {
-                (int(rows[c]), item, int(at[c]) - start)
-                for c, item, start in self.find(_walk(words, at, first[rows + 1]))
-            }
-            for run in islice(_runs(words), LEAST_EXACT_WORDS - 1, None):
-                for c, item, _ in self.find([run]):
-                    candidates.add((int(np.searchsorted(first, c, side="right")) - 1, item, c))
-            unsettled = []
-            for row, item, place in sorted(candidates):
+            for row, item, place in zip(rows.tolist(), items.tolist(), at.tolist(), strict=True):
                 own = self.words[item]
-                if place >= first[row] and np.array_equal(words[place : min(place + len(own), first[row + 1])], own):
+                if np.array_equal(words[place : min(place + len(own), first[row + 1])], own):
                     found[row][self.ids[item]] = 0
-                elif len(own) >= LEAST_WORDS:
-                    unsettled.append((row, item, place))
-            for row, item, place in unsettled:
-                item_id, most = self.ids[item], EDIT_PERCENT * len(self.texts[item]) // 100
-                if found[row].get(item_id, most + 1) > 0:
-                    slack = 2 + len(self.words[item]) * EDIT_PERCENT // 100
-                    low = max(place - slack, int(first[row]))
-                    high = min(place + len(self.words[item]) + slack, int(first[row + 1]))
-                    passage = raw[starts[low] : ends[high - 1]].tobytes().decode("utf-8")
-                    edits = self._edits(self.texts[item], " ".join(_normal(passage).split()))
-                    if edits <= most:
-                        found[row][item_id] = min(edits, found[row].get(item_id, edits))
-            yield from found
 
-    @staticmethod
-    def _edits(text: str, passage: str) -> int:
-        """Edits between an item and a passage, or the item's length if they are too many."""
-        grams = {passage[i : i + GRAM] for i in range(len(passage))}
-        lost = sum(text[i : i + GRAM] not in grams for i in range(len(text) - GRAM + 1))
-        if lost * 100 > GRAM * EDIT_PERCENT * len(text):
-            return len(text)
-        return edit_distance_within(text, passage)
+    def _find_near_copies(self, raw: np.ndarray, offsets: np.ndarray, found: list[dict[int, int]]) -> None:
+        letters, source, first = _letters(raw, offsets)
+        starts = _ranges(first[:-1], -(-np.diff(first) // STRIDE), STRIDE)
+        width = len(letters) // NEARBY + 1
+        candidates = [np.zeros(0, dtype=np.int64)]
+        for walks, places in self.tables:
+            at, numbers = places.find(walks.keys(letters, starts)[0])
+            items = np.searchsorted(self.first, numbers, side="right") - 1
+            rows = np.searchsorted(first, starts[at], side="right") - 1
+            begin = np.maximum(starts[at] - (numbers - self.first[items]), first[rows])
+            candidates.append(np.unique((rows * len(self.ids) + items) * width + begin // NEARBY))
+        candidates = np.unique(np.concatenate(candidates))
+        grams = _grams(letters) if len(candidates) else None
+        for i in range(0, len(candidates), CANDIDATES_AT_ONCE):
+            pairs, near = np.divmod(candidates[i : i + CANDIDATES_AT_ONCE], width)
+            rows, items = np.divmod(pairs, len(self.ids))
+            low = np.maximum(near * NEARBY - self.most[items], first[rows])
+            high = np.minimum((near + 1) * NEARBY + self.sizes[items] + self.most[items], first[rows + 1] - 1)
+            codes = grams[_ranges(low, high - low)]
+            shared = self.grams[np.repeat(items, high - low), codes >> 3] >> (codes & 7) & 1
+            counts = np.add.reduceat(shared, np.cumsum(high - low) - (high - low), dtype=np.int64)
+            for c in np.flatnonzero(counts >= self.whole_grams[items]).tolist():
+                row, item = int(rows[c]), int(items[c])
+                best = found[row].get(self.ids[item], int(self.most[item]) + 1)
+                if best > 0:
+                    begin = max(int(source[low[c]]) - 3, int(offsets[row]))
+                    passage = raw[begin : source[high[c] - 1] + 1].tobytes().decode("utf-8", "ignore")
+                    edits = edit_distance_within(self.texts[item], _normal(passage))
+                    if edits < best:
+                        found[row][self.ids[item]] = edits
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

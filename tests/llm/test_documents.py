@@ -287,6 +287,42 @@ def test_copies_of_short_benchmark_items_are_found():
     assert all(i in leaks for i, leaks in enumerate(found[:80])) and found[80] == {7}
 
 
+@pytest.mark.parametrize("percent", [5, 10, 15])
+def test_edited_benchmark_passages_are_found(percent):
+    rng = random.Random(percent)
+    items = [(i, prose(rng, 12 + i % 40)) for i in range(200)]
+    passages = []
+    for _, text in items:
+        letters = list(text)  # made-up typing errors
+        for _ in range(len(text) * percent // 100):
+            at = rng.randrange(len(letters))
+            letters[at : at + rng.randrange(2)] = rng.choice(["", "x", "e"])
+        passages.append(f"{prose(rng, 40)} {''.join(letters)} {prose(rng, 40)}")
+    found = list(decontamination.Items(items).matches(pa.array(passages)))
+    assert sum(i in leaks for i, leaks in enumerate(found)) >= 180
+    assert all(set(leaks) <= {i} for i, leaks in enumerate(found))
+
+
+def test_letters_outside_ascii_count_once():
+    text = "ночь улица фонарь аптека бессмысленный и тусклый свет живи ещё хоть четверть века"
+    items = decontamination.Items([(1, text)])
+    passages = [text.replace("фонарь", "фонари"), "é" + text.replace("свет", "цвет"), text[:30], None, "", "é"]
+    assert list(items.matches(pa.array(passages))) == [{1: 1}, {1: 1}, {}, {}, {}, {}]
+
+
+def test_edit_distance_equals_the_plain_table():
+    rng = random.Random(3)
+    for _ in range(300):
+        item, passage = ("".join(rng.choices("abc", k=rng.randrange(n))) for n in (12, 20))
+        row = [0] * (len(passage) + 1)
+        for i, letter in enumerate(item, 1):
+            new = [i]
+            for j, other in enumerate(passage, 1):
+                new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (letter != other)))
+            row = new
+        assert decontamination.edit_distance_within(item, passage) == min(row)
+
+
 def test_edit_distance_within():
     assert decontamination.edit_distance_within("kitten", "a sitting cat") == 2
     assert decontamination.edit_distance_within("abc", "") == 3
