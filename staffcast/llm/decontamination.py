@@ -53,6 +53,8 @@ GRAM_CODES = 1 << 14
 NEARBY = 32
 # Items searched for in one pass over the documents.
 ITEMS_AT_ONCE = 5_000
+# Walks taken together, so that their state stays in the processor's cache.
+WALKS_AT_ONCE = 8_192
 # Candidates handled together, which bounds memory.
 CANDIDATES_AT_ONCE = 4_096
 
@@ -92,14 +94,19 @@ class Walks:
 
     def keys(self, letters: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The key of the walk from each start, and whether it stayed within the row."""
-        at = starts.copy()
         keys = np.zeros(len(starts), dtype=np.uint64)
-        for step, values in enumerate(self.values):
-            value = values[letters[at]]
-            if step in self.sampled:
-                keys += value
-            at += (value >> np.uint64(63)).astype(np.int64)
-        return keys, letters[at] != 0
+        inside = np.zeros(len(starts), dtype=bool)
+        for i in range(0, len(starts), WALKS_AT_ONCE):
+            part = slice(i, i + WALKS_AT_ONCE)
+            at, key = starts[part].copy(), keys[part]
+            for step, values in enumerate(self.values):
+                value = values[letters[at]]
+                if step in self.sampled:
+                    key += value
+                value >>= np.uint64(63)
+                at += value.view(np.int64)
+            inside[part] = letters[at] != 0
+        return keys, inside
 
 
 class Places:
@@ -164,8 +171,12 @@ def edit_distance_within(item: str, passage: str) -> int:
         level = (((same & grows) + grows) ^ grows) | same
         right_grows = falls | (every & ~(level | grows))
         right_falls = grows & level
-        edits += bool(right_grows & last) - bool(right_falls & last)
-        least = min(least, edits)
+        if right_grows & last:
+            edits += 1
+        elif right_falls & last:
+            edits -= 1
+            if edits < least:
+                least = edits
         right_grows = right_grows << 1 & every
         right_falls = right_falls << 1 & every
         grows = right_falls | (every & ~(same | falls | right_grows))
@@ -280,8 +291,13 @@ class Items:
             high = np.minimum((near + 1) * NEARBY + self.sizes[items] + self.most[items], first[rows + 1] - 1)
             codes = grams[_ranges(low, high - low)]
             shared = self.grams[np.repeat(items, high - low), codes >> 3] >> (codes & 7) & 1
-            counts = np.add.reduceat(shared, np.cumsum(high - low) - (high - low), dtype=np.int64)
-            for c in np.flatnonzero(counts >= self.whole_grams[items]).tolist():
+            # A copy is at most so long; the most shared grams in any such stretch decide.
+            ends = np.cumsum(high - low)
+            total = np.concatenate([[0], np.cumsum(shared, dtype=np.int64)])
+            longest = np.repeat(self.sizes[items] + self.most[items], high - low)
+            until = np.minimum(np.arange(len(codes)) + longest, np.repeat(ends, high - low))
+            most_shared = np.maximum.reduceat(total[until] - total[:-1], ends - (high - low))
+            for c in np.flatnonzero(most_shared >= self.whole_grams[items]).tolist():
                 row, item = int(rows[c]), int(items[c])
                 best = found[row].get(self.ids[item], int(self.most[item]) + 1)
                 if best > 0:
