@@ -23,6 +23,15 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(least.select("a", F.col("m").alias("b"))).distinct()
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node links to one smaller node at most, and that one to none."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("down"), F.lit(1).alias("up"))
+    )
+    counts = ends.groupBy("node").agg(F.sum("down").alias("down"), F.max("up").alias("up"))
+    return counts.agg(F.max(F.expr("down > 1 or (down = 1 and up = 1)"))).first()[0] is not True
+
+
 def connected_components(edges: DataFrame, stages: Stages) -> DataFrame:
     """Label the nodes of an undirected graph with the least node they reach.
 
@@ -34,15 +43,13 @@ def connected_components(edges: DataFrame, stages: Stages) -> DataFrame:
 
     Each round reduces over neighbours with partial aggregation and joins back
     on the node, so a node with very many neighbours is never gathered in one
-    task.  The number of rounds grows with the logarithm of the graph's size.
+    task.  The number of rounds grows with the logarithm of the graph's size;
+    a graph whose links all point to least nodes already takes none.
     """
-    edges = stages.write(edges.select("a", "b").filter("a <> b").distinct())
-    digest = F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
-    before = None
-    while True:
-        after = edges.agg(F.count("a"), digest).first()
-        if after == before or after[0] == 0:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    down = edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    edges = stages.write(down.distinct())
+    while not _all_stars(edges):
         moved = stages.write(_small_star(_large_star(edges)))
         stages.drop(edges)
-        edges, before = moved, after
+        edges = moved
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -174,8 +174,18 @@ class _Links:
         if self.groups is None:
             self.groups = connected_components(found, self._stages)
         elif not found.isEmpty():
-            known = self.groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-            self.groups = connected_components(found.unionByName(known), self._stages)
+            self._merge(found)
+
+    def _merge(self, found: DataFrame) -> None:
+        """Join the groups that ``found`` links; only their labels go through the components."""
+        for side in ("a", "b"):
+            found = self.label(found.withColumnRenamed(side, "node")).drop("node").withColumnRenamed("group", side)
+        joined = connected_components(found, self._stages)
+        moved = bounded_broadcast(joined.select(F.col("node").alias("component"), F.col("component").alias("least")))
+        members = self.groups.join(moved, "component", "left").select(
+            "node", F.coalesce("least", "component").alias("component")
+        )
+        self.groups = self._stages.write(members.unionByName(joined))
 
     def label(self, members: DataFrame) -> DataFrame:
         """``members`` with the group of each ``node``; alone, it is its own."""
