@@ -6,6 +6,8 @@ from pyspark.ml.feature import VectorAssembler, VectorIndexer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staffcast.session import cut_lineage
+
 
 def feature_array(cols: list[str]):
     """The columns as one ``array<double>`` in the given order."""
@@ -22,9 +24,17 @@ def index_labels(df: DataFrame, col: str) -> DataFrame:
     rank; ties order by the label's decimal text compared as strings (so 10
     comes before 2), as a string indexer orders them."""
     counts = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("label")).agg(F.count(F.lit(1)).alias("frequency"))
-    w = Window.orderBy(F.col("frequency").desc(), F.col("label").cast("string"))
-    # One row per distinct label reaches this window, so a single partition is fine.
-    return counts.withColumn("label_index", (F.row_number().over(w) - 1).cast("double"))
+    order = [F.col("frequency").desc(), F.col("label").cast("string")]
+    # Labels may be as many as distinct sales amounts: each task ranks one range of them.
+    # The ranges are written, so that both their sizes and the ranks come from the same ones.
+    ranges = cut_lineage(counts.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    sizes = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range, at most as many as there are shuffle partitions.
+    starts = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
+    rank = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    ranked = ranges.withColumn("_rank", rank).join(F.broadcast(starts), "_range")
+    return ranked.select("label", "frequency", (F.col("_start") + F.col("_rank") - 1).cast("double").alias("label_index"))
 
 
 def index_categorical_features(vectors: DataFrame, names: list[str], max_categories: int = 4, col: str = "features") -> DataFrame:

@@ -53,6 +53,21 @@ def test_index_labels_string_tie_order(spark):
     assert got == {7: 0.0, 10: 1.0, 2: 2.0, 9: 3.0}
 
 
+def test_index_labels_over_several_ranges(spark):
+    """Ties run across the ranges that separate tasks rank."""
+    values = [v for v in range(200) for _ in range(1 + v % 3)]
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        ranked = features.index_labels(spark.createDataFrame([(v,) for v in [*values, None]], "amount int"), "amount")
+        got = {r["label"]: (r["frequency"], r["label_index"]) for r in ranked.collect()}
+    finally:
+        spark.conf.set(coalesce, before)
+    order = sorted(range(200), key=lambda v: (-(1 + v % 3), str(v)))
+    assert got == {v: (1 + v % 3, float(i)) for i, v in enumerate(order)}
+
+
 def test_index_categorical_features(spark):
     from pyspark.ml.linalg import Vectors
 
