@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffcast.llm.minhash import text_key
 from staffcast.llm.words import mix, random_words, text_blocks
 from staffcast.session import Stages
 
@@ -122,7 +123,6 @@ def _periodic_runs(raw: np.ndarray, at: np.ndarray, following: np.ndarray) -> It
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keys = batch.column("k").to_numpy()
         for first, raw, offsets in text_blocks(batch.column("text")):
             at = find_anchors(raw, offsets)
             if len(at):
@@ -133,7 +133,7 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(following.view(np.int64)),
-                        pa.array(keys[first + row]),
+                        batch.column("k").take(pa.array(first + row)),
                         pa.array(at - offsets[row]),
                     ],
                     names=["following", "k", "at"],
@@ -160,7 +160,7 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.concatenate([following, following[np.array([i for i, *_ in runs], dtype=np.int64)]]).view(np.int64)),
-                    pa.array([key] * (len(at) + len(runs)), pa.int64()),
+                    pa.array([key] * (len(at) + len(runs)), batch.schema.field("k").type),
                     pa.array(starts.tolist() + [start for _, start, _ in runs], pa.int64()),
                     pa.array([None] * len(at) + [end for *_, end in runs], pa.int64()),
                     pa.array(around + [None] * len(runs), pa.binary()),
@@ -204,7 +204,9 @@ def _runs(rows: pa.Table) -> Iterator[pa.RecordBatch]:
     if len(owner) == 0:
         return
     strings = _fingerprints(raw, bounds[owner] + inner, LENGTH)
-    keys, starts = rows.column("k").to_numpy()[owner], rows.column("start").to_numpy()[owner] + inner
+    texts = rows.column("k").combine_chunks()
+    keys = np.bitwise_xor(*(pc.struct_field(texts, name).to_numpy() for name in ("a", "b")))[owner]
+    starts = rows.column("start").to_numpy()[owner] + inner
     copies = rows.column("copies").to_numpy()[owner]
     # Neighbouring anchors see the same starts, so a string repeats if it has two different places.
     with np.errstate(over="ignore"):
@@ -220,7 +222,8 @@ def _runs(rows: pa.Table) -> Iterator[pa.RecordBatch]:
     edge[1:-1][(owner[1:] != owner[:-1]) & found[1:] & found[:-1]] = 2
     opens, closes = np.flatnonzero(edge[:-1] > 0), np.flatnonzero((edge[1:] == -1) | (edge[1:] == 2))
     yield pa.RecordBatch.from_arrays(
-        [pa.array(keys[opens]), pa.array(starts[opens]), pa.array(starts[closes] + LENGTH)], names=["k", "start", "end"]
+        [texts.take(pa.array(owner[opens])), pa.array(starts[opens]), pa.array(starts[closes] + LENGTH)],
+        names=["k", "start", "end"],
     )
 
 
@@ -271,9 +274,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     keep all they have; texts that occur twice lose everything.
     """
     stages = Stages(docs.sparkSession, "repeats")
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("k"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", text_key("text").alias("k"))
+    key = "k struct<a:long,b:long>"
     copies = stages.write(docs.groupBy("k").agg(F.count("*").alias("copies")))
-    anchors = docs.select("k", "text").mapInArrow(_anchors, "following long, k long, at long")
+    anchors = docs.select("k", "text").mapInArrow(_anchors, f"following long, {key}, at long")
     place = F.xxhash64("k", "at")
     shared = stages.write(
         anchors.groupBy("following")
@@ -284,11 +288,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     wanted = anchors.join(shared, "following", "left_semi").groupBy("k").agg(F.collect_set("at").alias("anchors"))
     # One row of each text: copies of it hold nothing new.
     texts = docs.select("k", "text").join(wanted, "k").dropDuplicates(["k"])
-    around = texts.mapInArrow(_surroundings, "following long, k long, start long, end long, bytes binary").join(copies, "k")
+    around = texts.mapInArrow(_surroundings, f"following long, {key}, start long, end long, bytes binary").join(copies, "k")
     spans = stages.write(
         around.repartition("following")
         .sortWithinPartitions("following")
-        .mapInArrow(_repeated, "k long, start long, end long")
+        .mapInArrow(_repeated, f"{key}, start long, end long")
         .groupBy("k")
         .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )
