@@ -5,13 +5,16 @@ its line breaks.  It meets a template when some window of its words, a few times
 as long as the template, holds at least four fifths of the template's distinct
 words.  Words are ordered by how often they occur in the whole corpus, rarest
 first.  A window that meets a template of n words, of which it needs m, must hold
-one of the n - m + 1 rarest, so only the surroundings of those are compared.
+one of the n - m + 1 rarest, so only the surroundings of those are compared.  Two
+more filters come first: a paragraph needs at least m words that templates know, and
+where a word stands in the order of both sides limits how many more they can share.
 """
 
 from __future__ import annotations
 
 import math
 import os
+from bisect import bisect_left
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -75,7 +78,7 @@ class _Templates:
 
     def __init__(self, templates: dict[str, str], counts: dict[int, int]):
         self.labels, self.sets, self.needs, self.windows = [], [], [], []
-        self.entries: dict[int, list[int]] = {}
+        self.entries: dict[int, list[tuple[int, int]]] = {}  # word: templates, and its place in their order
         for number, (text, label) in enumerate(templates.items()):
             hashes = hash_text(text)
             words = sorted(set(hashes), key=lambda w: (counts.get(w, 0), w))
@@ -84,9 +87,24 @@ class _Templates:
             self.sets.append(frozenset(words))
             self.needs.append(need)
             self.windows.append(WINDOW * len(hashes))
-            for word in words[: len(words) - need + 1]:
-                self.entries.setdefault(word, []).append(number)
+            for place, word in enumerate(words[: len(words) - need + 1]):
+                self.entries.setdefault(word, []).append((number, place))
         self.prefix_words = np.array(sorted(self.entries), dtype=np.uint64)
+        rarest_first = sorted(frozenset().union(*self.sets), key=lambda w: (counts.get(w, 0), w))
+        self.ranks = {word: rank for rank, word in enumerate(rarest_first)}
+        self.vocabulary = np.array(sorted(self.ranks), dtype=np.uint64)
+
+    def _known_ranks(self, words: np.ndarray) -> list[int]:
+        """The ranks of the distinct template words among ``words``, rarest first."""
+        return sorted(self.ranks[word] for word in np.intersect1d(words, self.vocabulary).tolist())
+
+    def _candidates(self, word: int, known: list[int]) -> Iterator[int]:
+        """Templates that a paragraph with the ``known`` ranks can meet, ``word`` being shared."""
+        at = bisect_left(known, self.ranks[word])
+        for number, place in self.entries[word]:
+            after = min(len(self.sets[number]) - place, len(known) - at)  # with the word itself
+            if len(known) >= self.needs[number] <= min(place, at) + after:
+                yield number
 
     def matches(self, words: np.ndarray, hits: list[int]) -> dict[str, float]:
         """Label and containment of each template that a paragraph meets.
@@ -96,8 +114,9 @@ class _Templates:
         words that it shares with the text.
         """
         met = set()
+        known = self._known_ranks(words)
         for hit in hits:
-            for number in self.entries[int(words[hit])]:
+            for number in self._candidates(int(words[hit]), known):
                 found = self._best_window(words, hit, number)
                 if found:
                     met.add((len(found) / len(self.sets[number]), len(found), self.labels[number], found))

@@ -226,6 +226,33 @@ def test_every_license_notice_of_a_line_counts(spark):
     assert found[4] == "apache-2.0,cc-by,cc-by-sa-4.0,mit"
 
 
+def test_license_notices_equal_a_search_of_all_windows(spark):
+    rng = random.Random(11)
+    # Made-up notices without a word in common, so that none covers another.
+    notices = [[f"{word}{i}" for word in rng.sample(WORDS, n)] for i, n in enumerate((1, 2, 5, 9, 14))]
+    templates = {" ".join(words): f"notice{i}" for i, words in enumerate(notices)}
+    rows = []
+    for i in range(300):
+        kept = [w for words in rng.sample(notices, 2) for w in words if rng.random() < 0.85]
+        filler = [rng.choice(WORDS) for _ in range(rng.randrange(40))]
+        words = kept + filler
+        if i % 2:
+            rng.shuffle(words)
+        rows.append((i, " ".join(words)))
+    want = {}
+    for i, text in rows:
+        words, best = text.split(), {}
+        for notice, label in zip(notices, templates.values(), strict=True):
+            size = licenses.WINDOW * len(notice)
+            shared = max(len(set(notice) & set(words[at : at + size])) for at in range(len(words) + 1))
+            if shared >= licenses.CONTAINMENT * len(notice):
+                best[label] = shared / len(notice)
+        want[i] = (",".join(sorted(best)), max(best.values(), default=0.0))
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), templates).collect()
+    assert {r.doc_id: (r.labels, r.score) for r in found} == want
+    assert len({labels for labels, _ in want.values()}) > 10
+
+
 def test_license_notices_run_across_line_breaks(spark):
     bsd = "Redistribution and use in source and binary forms, with or without\n{}modification, are permitted provided"
     rows = [
