@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staffcast.session import scratch_path
@@ -10,7 +12,9 @@ from staffcast.streaming import current_register_rows, current_store_totals, run
 
 def _run(spark: SparkSession, data_dir: str) -> str:
     out_dir = scratch_path(spark, "sales_stream_out")
-    run_sales_stream(spark, data_dir, out_dir, scratch_path(spark, "sales_stream_state"), file_glob="daily_sales.parquet")
+    # The table is one file or a folder of files; as a pattern, a stream reads either.
+    feed = os.path.join(data_dir, "daily_sales[.]parquet")
+    run_sales_stream(spark, feed, out_dir, scratch_path(spark, "sales_stream_state"), file_glob="*.parquet")
     return out_dir
 
 

@@ -4,6 +4,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from staffcast.operators import sales
+from staffcast.plans import streams
 from staffcast.streaming import current_register_rows, current_store_totals, run_sales_stream
 
 
@@ -34,3 +35,13 @@ def test_stream_matches_batch_across_restarts_and_orders(spark, sf001):
     got_rows = current_register_rows(spark, out)
     assert _same(current_store_totals(spark, out), want_totals)
     assert _same(got_rows.select(*want_rows.columns), want_rows)
+
+
+def test_feed_may_be_one_file_or_a_folder_of_files(spark, sf001):
+    feed = spark.read.parquet(os.path.join(sf001, "daily_sales.parquet"))
+    folder = tempfile.mkdtemp(prefix="staffcast-stream-test-")
+    feed.repartition(3).write.parquet(os.path.join(folder, "daily_sales.parquet"))
+    want = sales.latest_register_rows(feed)
+    for data_dir in (sf001, folder):
+        assert _same(streams.stream_sales_upsert(spark, data_dir).select(*want.columns), want)
+        assert _same(streams.stream_store_daily_totals(spark, data_dir), sales.store_daily_totals(feed))
