@@ -1,22 +1,21 @@
 """Keep a current sales table and running daily totals from the sales feed.
 
-The feed is read as a file stream.  A keyed streaming aggregation keeps, per
-(store, register, day), the best version seen so far (latest arrival, then
-greatest takings, then greatest year, month, week; nulls lowest) and the set
-of distinct arrival times.  Late rows are never dropped, so the aggregation
-has no watermark.  The merge is a maximum plus a set union, which makes the
-result independent of arrival order and batch boundaries.
+The feed is read as a file stream.  Late rows are never dropped, so what the
+stream remembers grows with the feed; it is kept in tables, not in the memory
+of the streaming state.  Each micro-batch goes to ``foreachBatch``, which
 
-Each micro-batch's updated keys go to ``foreachBatch``, which
-
-1. writes them to the register log under ``(day_month, batch_id)``;
+1. writes the batch's best row per (store, register, day, arrival time) to the
+   register log under ``(day_month, batch_id)``: greatest takings, then greatest
+   year, month, week; nulls lowest;
 2. recomputes totals for the (store, day) pairs the batch touched, reading
    only the log partitions of the months touched, and writes them to the
    totals log the same way.
 
 Writes overwrite exactly their own ``batch_id`` partitions, so a batch
 replayed after a failure rewrites the same files: no loss, no double counting.
-The current tables are views over the logs: the latest batch per key.
+The current register table is a view over the log: the latest version per key
+and the number of distinct arrivals.  A maximum and a set union do not depend
+on arrival order or batch boundaries.  Totals are those of the latest batch.
 """
 
 from __future__ import annotations
@@ -32,27 +31,39 @@ from staffcast.operators.sales import REGISTER_KEY, daily_totals, version_order
 
 TOTALS_KEY = ["store_id", "day_key"]
 REGISTER_COLUMNS = [*REGISTER_KEY, "year", "month", "week", "sales", "loaded_at", "versions"]
+# Tasks, and so files, that share the rows of one month in a batch.
+PARTS_OF_MONTH = 16
 
 
 def _month(col: str = "day_key"):
     return F.floor(F.col(col) / 100).cast("int")
 
 
-def register_updates(stream: DataFrame) -> DataFrame:
-    """Streaming aggregation: best version and distinct arrivals per register-day."""
-    row = F.struct(*[F.col(c) for c in ("year", "month", "week", "sales", "loaded_at")])
-    agg = stream.groupBy(*REGISTER_KEY).agg(
-        F.max_by(row, version_order()).alias("_row"),
-        F.collect_set("loaded_at").alias("_arrivals"),
-    )
-    return agg.select(*REGISTER_KEY, "_row.*", F.size("_arrivals").cast("int").alias("versions"))
+def _by_month(df: DataFrame, key: list[str]) -> DataFrame:
+    """``df`` with ``day_month``, dealt so that each month is written by a few tasks
+    and rows that agree in ``key`` are in one task."""
+    part = F.pmod(F.xxhash64(*key), F.lit(PARTS_OF_MONTH))
+    return df.withColumn("day_month", _month()).withColumn("_part", part).repartition("day_month", "_part")
+
+
+def register_versions(batch: DataFrame) -> DataFrame:
+    """The best row of a batch per register-day and arrival time."""
+    key = ["day_month", "_part", *REGISTER_KEY, "loaded_at"]
+    best = F.max(F.struct("sales", "year", "month", "week")).alias("_row")
+    return _by_month(batch, REGISTER_KEY).groupBy(*key).agg(best).select(*key, "_row.*").drop("_part")
 
 
 def current_register_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current table: per register-day, the row of the latest batch."""
-    log = spark.read.parquet(os.path.join(out_dir, "registers"))
-    latest = log.groupBy(*REGISTER_KEY).agg(F.max_by(F.struct(*[c for c in REGISTER_COLUMNS if c not in REGISTER_KEY]), "batch_id").alias("_r"))
-    return latest.select(*REGISTER_KEY, "_r.*").select(*REGISTER_COLUMNS)
+    """Current table: per register-day, its latest version and how many arrived."""
+    return _current_rows(spark.read.parquet(os.path.join(out_dir, "registers")))
+
+
+def _current_rows(log: DataFrame) -> DataFrame:
+    """Latest version and number of arrivals per register-day; all its rows are in one task."""
+    best = F.max(version_order()).alias("_row")
+    arrivals = log.repartition(*REGISTER_KEY).groupBy(*REGISTER_KEY, "loaded_at").agg(best)
+    latest = arrivals.groupBy(*REGISTER_KEY).agg(F.max("_row").alias("_row"), F.count("loaded_at").cast("int").alias("versions"))
+    return latest.select(*REGISTER_KEY, "_row.*", "versions").select(*REGISTER_COLUMNS)
 
 
 def current_store_totals(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -66,31 +77,28 @@ def current_store_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 def _sink(out_dir: str):
     reg_path, tot_path = os.path.join(out_dir, "registers"), os.path.join(out_dir, "totals")
 
-    def write_batch(updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        updates = updates.withColumn("day_month", _month()).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        if updates.isEmpty():
+    def write(df: DataFrame, batch_id: int, path: str) -> None:
+        marked = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        marked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day_month", "batch_id").parquet(path)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if batch.isEmpty():
             return
-        updates.write.mode("overwrite").partitionBy("day_month", "batch_id").parquet(reg_path)
-        # The written partitions stand in for the batch, whose state need not be computed again.
+        write(register_versions(batch), batch_id, reg_path)
         log = spark.read.parquet(reg_path)
         updates = log.where(F.col("batch_id") == batch_id)
         months = [r["day_month"] for r in updates.select("day_month").distinct().collect()]
         in_months = F.coalesce(F.col("day_month").isin(*[m for m in months if m is not None]), F.lit(False))
         if None in months:  # rows without a day have a month of their own
             in_months = in_months | F.col("day_month").isNull()
-        log = log.where(in_months & (F.col("batch_id") <= batch_id))
-        latest = log.groupBy(*REGISTER_KEY).agg(
-            F.max_by(F.struct("sales", "loaded_at"), "batch_id").alias("_r")
-        ).select(*REGISTER_KEY, "_r.*")
-        touched = updates.select(*[F.col(c).alias(f"_touched_{c}") for c in TOTALS_KEY]).distinct()
-        same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_touched_{c}")) for c in TOTALS_KEY])
-        totals = daily_totals(latest.join(touched, same, "left_semi"))
-        (
-            totals.withColumn("day_month", _month()).withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite").partitionBy("day_month", "batch_id").parquet(tot_path)
-        )
+        before = log.where(in_months & (F.col("batch_id") < batch_id))
+        if not before.isEmpty():
+            touched = updates.select(*[F.col(c).alias(f"_touched_{c}") for c in TOTALS_KEY]).distinct()
+            same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_touched_{c}")) for c in TOTALS_KEY])
+            updates = updates.unionByName(before.join(touched, same, "left_semi"))
+        latest = updates.groupBy(*REGISTER_KEY).agg(F.max(F.struct("loaded_at", "sales")).alias("_r")).select(*REGISTER_KEY, "_r.*")
+        write(_by_month(daily_totals(latest), TOTALS_KEY).drop("_part"), batch_id, tot_path)
 
     return write_batch
 
@@ -99,8 +107,8 @@ def run_sales_stream(spark: SparkSession, source: str, out_dir: str, checkpoint:
                      file_glob: str = "daily_sales*.parquet", files_per_batch: int | None = None) -> None:
     """Process every file of the feed now available under ``source``, then stop.
 
-    Progress and aggregation state live in ``checkpoint``; running again with
-    the same folders picks up only files not yet processed.
+    Progress lives in ``checkpoint``, what was read so far in ``out_dir``; running
+    again with the same folders picks up only files not yet processed.
     """
     schema = spark.read.option("pathGlobFilter", file_glob).parquet(source).schema
     reader = spark.readStream.format("parquet").schema(schema).option("pathGlobFilter", file_glob)
@@ -108,8 +116,7 @@ def run_sales_stream(spark: SparkSession, source: str, out_dir: str, checkpoint:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.load(source).select(*REGISTER_KEY, "year", "month", "week", "sales", "loaded_at")
     query = (
-        register_updates(stream)
-        .writeStream.outputMode("update")
+        stream.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_sink(out_dir))
         .trigger(availableNow=True)
