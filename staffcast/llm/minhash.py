@@ -296,6 +296,18 @@ def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["slot", "n"])
 
 
+def _slot_counts(sets: DataFrame) -> np.ndarray:
+    """How many shingles of ``sets`` fall into each slot.
+
+    There may be a million slots, so they reach the driver as Arrow columns: as rows,
+    they would take hundreds of megabytes there.
+    """
+    found = sets.select("shingles").mapInArrow(_count_slots, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(SLOTS, dtype=np.int64)
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
 def _rarest(counts: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The shingles of each set that a near copy must share one of, rarest first.
 
@@ -331,9 +343,7 @@ def _strays(members: DataFrame, shingles: DataFrame, stages: Stages) -> DataFram
     stray = F.max(F.col("group") != F.col("main")).alias("stray")
     mixed = members.join(_largest_groups(members), "bucket").groupBy("node", "group").agg(stray)
     sets = stages.write(mixed.join(shingles, "node").select("node", "group", "stray", F.size("shingles").alias("size"), "shingles"))
-    found = sets.select("shingles").mapInArrow(_count_slots, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(SLOTS, dtype=np.int64)
-    counts[found["slot"]] = found["n"]
+    counts = _slot_counts(sets)
     keys = stages.write(sets.mapInArrow(_rarest(counts), "node long, group long, stray boolean, size int, shingle long, place long"))
     one = keys.filter("stray").select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("node", "group", "size", "place")))
     other = keys.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("node", "group", "size", "place", "stray")))

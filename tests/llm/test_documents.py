@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -82,6 +83,16 @@ def test_near_duplicates_of_a_graded_group(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(reach))
 
 
+def test_slot_counts_reach_the_driver_in_little_memory(spark):
+    sets = spark.range(1 << 10).selectExpr("sequence(id * 1024, id * 1024 + 1023) as shingles")
+    tracemalloc.start()
+    counts = minhash._slot_counts(sets)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (counts == 1).all() and len(counts) == minhash.SLOTS
+    assert peak < 100_000_000
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7)]
     frame = spark.createDataFrame(edges, "a long, b long")
