@@ -44,6 +44,21 @@ def test_knn_equals_brute_force_with_ties_and_repeats(spark, cells):
         assert got[i] == pytest.approx(want[i])
 
 
+def test_knn_over_many_even_boxes_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(knn, "TEST_ROWS_IN_TASK", 16)
+    rng = np.random.default_rng(5)
+    feats = [f"f{i}" for i in range(7)]
+    train, test = (pd.DataFrame(np.round(rng.normal(size=(n, 7)), 1), columns=feats) for n in (5000, 200))
+    train, test = train.assign(key=range(5000), y=rng.integers(0, 50, 5000)), test.assign(id=range(200))
+    axes, borders = knn._halve(train[feats].to_numpy(), 5)
+    boxes = spark.createDataFrame(train).select(knn._box_of(axes, borders, 5, feats).alias("box")).groupBy("box").count()
+    assert {r["box"] for r in boxes.collect()} == set(range(32, 64))
+    assert boxes.agg(F.max("count")).first()[0] < 400
+    got = knn.knn_regression(spark.createDataFrame(train), spark.createDataFrame(test), feats, ["y"], ["id"], ["key"], rows_per_cell=160)
+    want = _brute_knn(train, test, feats, ["key"], "y", 7)
+    assert {r["id"]: r["prediction_y"] for r in got.collect()} == pytest.approx(want)
+
+
 def test_knn_needs_k_rows(spark):
     train = spark.createDataFrame([(1, 0.0, 10.0), (2, 2.0, 20.0), (3, 9.0, 90.0)], "key int, x double, y double")
     test = spark.createDataFrame([(1, 1.0)], "id int, x double")
