@@ -156,6 +156,24 @@ def test_gini_gain_matches_dense_computation(spark):
     assert out.first()["prediction"] == want
 
 
+@pytest.mark.parametrize("task", ["regression", "classification"])
+def test_forest_is_the_same_however_it_is_grown(spark, monkeypatch, task):
+    """In one task per group, from sums over parts of a group's rows, and level by level."""
+    rng = np.random.default_rng(3)
+    pdf = pd.DataFrame({"g": rng.integers(0, 3, 900), "a": rng.integers(1, 13, 900), "b": rng.integers(0, 5, 900)})
+    pdf["y"] = pdf.a * 3.0 + (pdf.b > 2) * 7 + rng.integers(0, 4, 900)
+    train, test = spark.createDataFrame(pdf[:750]), spark.createDataFrame(pdf[750:].assign(id=range(150)))
+    models = [forest.Ensemble("DT", 1, False), forest.Ensemble("RF", 4, True, 1)]
+    found = []
+    for most_cells, rows_in_task in ((512, 200_000), (512, 40), (0, 200_000)):
+        monkeypatch.setattr(forest, "MOST_CELLS", most_cells)
+        monkeypatch.setattr(forest, "CELL_ROWS_IN_TASK", rows_in_task)
+        out = forest.histogram_forest(train, test, ["g"], ["a", "b"], "y", task, models, max_depth=3)
+        found.append([r.prediction for r in out.orderBy("model", "id").collect()])
+        assert len(found[-1]) == 300
+    assert np.allclose(found[0], found[2]) and np.allclose(found[1], found[2])
+
+
 def test_extra_trees_within_range_and_trees_differ(spark):
     rng = np.random.default_rng(4)
     pdf = pd.DataFrame({"a": rng.uniform(0, 10, 150), "b": rng.uniform(0, 1, 150)})
