@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from staffcast.operators import boosting, features, forest, knn, linear, mllib_models, small_trees
+from staffcast.operators import boosting, deep_forest, features, forest, knn, linear, mllib_models, small_trees
 from staffcast.plans import leaderboard, sales_models, staffing
 
 
@@ -174,6 +174,23 @@ def test_forest_is_the_same_however_it_is_grown(spark, monkeypatch, task):
     assert np.allclose(found[0], found[2]) and np.allclose(found[1], found[2])
 
 
+def test_deep_forest_is_the_same_however_it_is_grown(spark, monkeypatch):
+    """Trees of one task each, and trees whose large nodes are split from sums over blocks."""
+    rng = np.random.default_rng(6)
+    pdf = pd.DataFrame({"id": range(900), "a": rng.integers(0, 30, 900), "b": rng.uniform(0, 9, 900)})
+    pdf["ft"], pdf["pt"] = pdf.a // 5, np.floor(pdf.b) + rng.integers(0, 2, 900)
+    train, test = spark.createDataFrame(pdf[:700]), spark.createDataFrame(pdf[700:])
+    found = []
+    for rows_in_task, partitions in ((4_000_000, 1), (60, 5)):
+        monkeypatch.setattr(deep_forest, "ROWS_IN_TASK", rows_in_task)
+        out = deep_forest.random_forest(train.repartition(partitions), test, ["a", "b"], ["ft", "pt"], ["id"], n_trees=30, max_depth=9)
+        found.append(out.toPandas().sort_values("id")[["prediction_ft", "prediction_pt"]].to_numpy())
+    assert np.allclose(found[0], found[1]) and len(found[0]) == 200
+    actual = pdf[["ft", "pt"]].to_numpy()[700:]
+    assert (np.sqrt(((found[0] - actual) ** 2).mean(axis=0)) < (0.3, 0.8)).all()
+    assert (found[0] >= pdf[["ft", "pt"]].min().to_numpy()).all() and (found[0] <= pdf[["ft", "pt"]].max().to_numpy()).all()
+
+
 def test_extra_trees_within_range_and_trees_differ(spark):
     rng = np.random.default_rng(4)
     pdf = pd.DataFrame({"a": rng.uniform(0, 10, 150), "b": rng.uniform(0, 1, 150)})
