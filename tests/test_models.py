@@ -227,6 +227,14 @@ def test_extra_trees_are_the_same_however_they_are_grown(spark):
     )
 
 
+def test_rows_of_whole_trees_travel_packed_and_exact():
+    columns = [[1.0, -7.0], [0.0, 300.0], [2.0**31 - 1, -5.0], [2.0**31, 1.0], [0.25, 4.0], [np.nan, 1.0], [np.inf, 2.0]]
+    parts = [small_trees._packed(np.array(c)) for c in columns]
+    assert [len(p) // 2 for p in parts] == [1, 2, 4, 8, 8, 8, 8]
+    together = small_trees._unpacked(pd.Series(parts), pd.Series([2] * len(parts)))
+    assert np.array_equal(together, np.concatenate(columns), equal_nan=True)
+
+
 def test_best_model_per_store(spark):
     rows = [(1, "RF", "regression", 2.0), (1, "DT", "regression", 2.0), (1, "DT", "classification", 3.0), (2, "RF", "regression", None), (2, "DT", "regression", 9.0)]
     best = sales_models.best_model_per_store(spark.createDataFrame(rows, "store_id int, model string, task string, rmse double"))
