@@ -181,7 +181,7 @@ def knn_regression(
     extent = [c.to_numpy() for c in extent.columns]
     low, high = (np.column_stack(part) for part in (extent[1 : 1 + len(xs)], extent[1 + len(xs) :]))
     reach = first.groupBy(*key).agg(F.when(F.count(F.lit(1)) >= k, F.max("_d2")).alias("_limit"))
-    wide = wanted.join(reach, key, "left").withColumn("_limit", F.coalesce("_limit", F.lit(math.inf)))
+    wide = wanted.join(reach.hint("merge"), key, "left").withColumn("_limit", F.coalesce("_limit", F.lit(math.inf)))
     others = wide.withColumn("_box", F.explode(_boxes_within(low, high, extent[0], qs)))
     second = cut_lineage(_nearest(known, cut_lineage(others), key, features, carry, tie_order, k))
 

@@ -23,7 +23,8 @@ def attach_actuals(predictions: DataFrame, actuals: DataFrame, keys: list[str],
     actual = None
     for name, col in targets.items():
         actual = (F.when(F.col("target") == name, F.col(col)) if actual is None else actual.when(F.col("target") == name, F.col(col)))
-    rows = actuals.select(*keys, "store_id", "week_date", *targets.values())
+    # Both sides grow with the data, so neither is ever broadcast, however small its files are.
+    rows = actuals.select(*keys, "store_id", "week_date", *targets.values()).hint("merge")
     return predictions.join(rows, keys, "inner").select(
         *keys, "target", "store_id", "week_date", actual.alias("actual"), "prediction"
     )

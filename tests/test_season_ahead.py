@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from staffcast.operators import reports
 from staffcast.plans import season_ahead, staffing
 
 
@@ -66,3 +67,15 @@ def test_backtest_trains_only_on_earlier_weeks(spark, folder, rows):
 
 def test_backtest_without_months_is_empty(spark, folder):
     assert season_ahead.walk_forward_backtest(spark, folder, dt.date(2100, 1, 1)).count() == 0
+
+
+def test_forecast_rows_are_never_broadcast(spark, capsys):
+    """They grow with the data, and their long file names make them large in memory."""
+    key = "source_file string, sheet_row int"
+    rows = spark.createDataFrame([("a", 2, 1, None, 3, 4)], f"{key}, store_id int, week_date date, ft_count int, pt_count int")
+    wide = spark.createDataFrame([("a", 2, 3.5, 4.5)], f"{key}, prediction_ft_count double, prediction_pt_count double")
+    long = staffing.to_long(rows, wide, "knn")
+    found = reports.attach_actuals(long.select(*staffing.ROW_KEY, "target", "prediction"), rows, staffing.ROW_KEY, staffing.TARGETS)
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert sorted((r.target, r.actual, r.prediction) for r in found.collect()) == [("ft", 3, 3.5), ("pt", 4, 4.5)]
